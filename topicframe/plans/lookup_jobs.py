@@ -142,4 +142,124 @@ def approx_token_count(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_token_count(_doc_terms(spark, root))
 
 
-REFERENCE_SQL: dict[str, str] = {}
+# DuckDB statements over the same tables (registered as views under their
+# names) that state what the lookup jobs return; tests compare the jobs with them.
+_SLUG_SCORES = """
+WITH slugs AS (SELECT DISTINCT slug FROM lookup_words WHERE slug IS NOT NULL),
+known AS (SELECT s.slug, t.term_id AS i FROM slugs s JOIN model_terms t ON t.token = s.slug),
+scores AS (
+  SELECT k.slug, k.i, b.term_id AS j, SUM(a.weight * b.weight) AS score
+  FROM known k JOIN model_weights a ON a.term_id = k.i JOIN model_weights b ON b.topic = a.topic
+  GROUP BY k.slug, k.i, b.term_id
+),
+top20 AS (
+  SELECT * FROM (
+    SELECT slug, i, j, score,
+           CAST(row_number() OVER (PARTITION BY slug ORDER BY score DESC, j DESC) AS INTEGER) AS rank
+    FROM scores
+  ) WHERE rank <= 20
+),
+top15 AS (
+  SELECT * FROM (
+    SELECT slug, j, score,
+           CAST(row_number() OVER (PARTITION BY slug ORDER BY score DESC, j ASC) AS INTEGER) AS rank
+    FROM scores WHERE j <> i
+  ) WHERE rank <= 15
+)
+"""
+
+TERM_INDEX_SQL = _SLUG_SCORES + """
+SELECT s.slug, CAST(t.term_id AS INTEGER) AS term_id
+FROM slugs s LEFT JOIN model_terms t ON t.token = s.slug
+"""
+
+VOCABULARY_SIZE_SQL = "SELECT CAST(count(*) AS BIGINT) AS n FROM model_terms"
+
+TERM_SCORES_SQL = _SLUG_SCORES + """
+SELECT slug, CAST(j AS INTEGER) AS term_id, score FROM scores
+"""
+
+TOP_TERM_INDICES_SQL = _SLUG_SCORES + """
+SELECT slug, rank, CAST(j AS INTEGER) AS term_id, score FROM top20
+"""
+
+RESOLVE_TERMS_SQL = _SLUG_SCORES + """
+SELECT p.slug, CAST(p.j AS INTEGER) AS term_id, t.token
+FROM top20 p JOIN model_terms t ON t.term_id = p.j
+WHERE t.token <> p.slug
+"""
+
+RELATED_TERM_SET_SQL = _SLUG_SCORES + """
+SELECT k.slug,
+       coalesce(list(t.token ORDER BY p.j) FILTER (WHERE t.token IS NOT NULL), CAST([] AS VARCHAR[])) AS datum
+FROM known k
+LEFT JOIN top20 p ON p.slug = k.slug
+LEFT JOIN model_terms t ON t.term_id = p.j AND t.token <> k.slug
+GROUP BY k.slug
+UNION ALL
+SELECT s.slug, [chr(39) || s.slug || chr(39) || ' is not present in the text corpus'] AS datum
+FROM slugs s WHERE NOT EXISTS (SELECT 1 FROM model_terms t WHERE t.token = s.slug)
+"""
+
+RELATED_TERMS_SQL = _SLUG_SCORES + """
+SELECT p.slug, p.rank, t.token, p.score FROM top15 p JOIN model_terms t ON t.term_id = p.j
+"""
+
+RELATED_RESPONSE_SQL = _SLUG_SCORES + """,
+packed AS (
+  SELECT s.slug,
+         coalesce(list(t.token ORDER BY p.rank) FILTER (WHERE t.token IS NOT NULL), CAST([] AS VARCHAR[])) AS datum
+  FROM slugs s LEFT JOIN top15 p ON p.slug = s.slug LEFT JOIN model_terms t ON t.term_id = p.j
+  GROUP BY s.slug
+)
+SELECT slug, datum, CAST(to_json({'slug': slug, 'datum': datum}) AS VARCHAR) AS json FROM packed
+"""
+
+NOT_FOUND_RESPONSE_SQL = _SLUG_SCORES + """
+SELECT s.slug, [chr(39) || s.slug || chr(39) || ' is not present in the text corpus'] AS datum
+FROM slugs s WHERE NOT EXISTS (SELECT 1 FROM model_terms t WHERE t.token = s.slug)
+"""
+
+RELATED_TERMS_ALL_VOCABULARY_SQL = """
+WITH scores AS (
+  SELECT a.term_id AS i, b.term_id AS j, SUM(a.weight * b.weight) AS score
+  FROM model_weights a JOIN model_weights b ON b.topic = a.topic
+  WHERE a.term_id <> b.term_id
+  GROUP BY a.term_id, b.term_id
+),
+ranked AS (
+  SELECT i, j, score, CAST(row_number() OVER (PARTITION BY i ORDER BY score DESC, j ASC) AS INTEGER) AS rank
+  FROM scores
+)
+SELECT q.token AS slug, r.rank, t.token, r.score
+FROM ranked r JOIN model_terms q ON q.term_id = r.i JOIN model_terms t ON t.term_id = r.j
+WHERE r.rank <= 15
+"""
+
+_ANSWERS = _SLUG_SCORES + """,
+answers AS (
+  SELECT s.slug,
+         coalesce(list(t.token ORDER BY p.rank) FILTER (WHERE t.token IS NOT NULL), CAST([] AS VARCHAR[])) AS datum
+  FROM slugs s LEFT JOIN top15 p ON p.slug = s.slug LEFT JOIN model_terms t ON t.term_id = p.j
+  GROUP BY s.slug
+)
+"""
+
+ANSWER_LOOKUP_BATCHES_SQL = _ANSWERS + """
+SELECT CAST(w.lookup_id AS BIGINT) AS lookup_id, w.batch_name, CAST(w.line_no AS INTEGER) AS line_no, w.slug, a.datum
+FROM lookup_words w LEFT JOIN answers a ON a.slug = w.slug
+"""
+
+REFERENCE_SQL: dict[str, str] = {
+    "term_index": TERM_INDEX_SQL,
+    "vocabulary_size": VOCABULARY_SIZE_SQL,
+    "term_scores": TERM_SCORES_SQL,
+    "top_term_indices": TOP_TERM_INDICES_SQL,
+    "resolve_terms": RESOLVE_TERMS_SQL,
+    "related_term_set": RELATED_TERM_SET_SQL,
+    "related_terms": RELATED_TERMS_SQL,
+    "related_response": RELATED_RESPONSE_SQL,
+    "not_found_response": NOT_FOUND_RESPONSE_SQL,
+    "related_terms_all_vocabulary": RELATED_TERMS_ALL_VOCABULARY_SQL,
+    "answer_lookup_batches": ANSWER_LOOKUP_BATCHES_SQL,
+}

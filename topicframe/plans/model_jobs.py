@@ -10,6 +10,7 @@ from topicframe.operators import related as rel
 from topicframe.operators import topics
 from topicframe.plans import training
 from topicframe.plans.tables import Tables, derby_url, work_dir
+from topicframe.plans.text_jobs import TERMS_SQL
 from topicframe.sinks import files as file_sinks
 from topicframe.sources import model as model_source
 from topicframe.sources.resources import replace_resource
@@ -170,4 +171,55 @@ def planted_topics(doc_terms: DataFrame, vocab_tokens: list[str], seed: int = 42
     return top.groupBy("topic").agg(F.array_sort(F.collect_list("token")).alias("top_terms"))
 
 
-REFERENCE_SQL: dict[str, str] = {}
+# DuckDB statements over the same tables (registered as views under their
+# names) that state what the feature jobs return. Terms tied at the vocabulary
+# cut are taken in token order, as ``features.fit_vocabulary`` takes them.
+_VOCABULARY = f"""
+WITH docs AS (SELECT path, {TERMS_SQL} AS terms FROM newsgroup_posts),
+occ AS (SELECT path, unnest(terms) AS token FROM docs),
+stats AS (SELECT token, count(*) AS corpus_freq, count(DISTINCT path) AS doc_freq FROM occ GROUP BY token),
+vocab AS (
+  SELECT CAST(row_number() OVER (ORDER BY corpus_freq DESC, token) - 1 AS INTEGER) AS term_id,
+         token, CAST(corpus_freq AS BIGINT) AS corpus_freq, CAST(doc_freq AS BIGINT) AS doc_freq
+  FROM stats WHERE doc_freq >= 3 ORDER BY corpus_freq DESC, token LIMIT 10000
+),
+tf AS (
+  SELECT o.path, v.term_id, v.token, CAST(count(*) AS BIGINT) AS tf
+  FROM occ o JOIN vocab v ON v.token = o.token GROUP BY o.path, v.term_id, v.token
+),
+idf AS (
+  SELECT term_id, token, doc_freq,
+         ln((CAST((SELECT count(*) FROM newsgroup_posts) AS DOUBLE) + 1) / (doc_freq + 1)) AS idf
+  FROM vocab
+)
+"""
+
+FIT_VOCABULARY_SQL = _VOCABULARY + "SELECT token, corpus_freq, doc_freq FROM vocab"
+VOCABULARY_TABLE_SQL = _VOCABULARY + "SELECT term_id, token, corpus_freq, doc_freq FROM vocab"
+TERM_FREQUENCIES_SQL = _VOCABULARY + "SELECT path, term_id, token, tf FROM tf"
+FIT_IDF_SQL = _VOCABULARY + "SELECT term_id, token, doc_freq, idf FROM idf"
+TF_IDF_SQL = _VOCABULARY + """
+SELECT tf.path, tf.term_id, tf.token, tf.tf, tf.tf * idf.idf AS tfidf FROM tf JOIN idf ON idf.term_id = tf.term_id
+"""
+
+TOPIC_TOP_TERMS_SQL = """
+WITH totals AS (SELECT topic, SUM(weight) AS total FROM model_weights GROUP BY topic),
+ranked AS (
+  SELECT w.topic, w.term_id, w.weight,
+         CAST(row_number() OVER (PARTITION BY w.topic ORDER BY w.weight DESC, w.term_id) AS INTEGER) AS rank
+  FROM model_weights w
+)
+SELECT CAST(r.topic AS INTEGER) AS topic, r.rank, t.token, r.weight / s.total AS size
+FROM ranked r JOIN totals s ON s.topic = r.topic JOIN model_terms t ON t.term_id = r.term_id
+WHERE r.rank <= 8
+"""
+
+REFERENCE_SQL: dict[str, str] = {
+    "fit_vocabulary": FIT_VOCABULARY_SQL,
+    "vocabulary_table": VOCABULARY_TABLE_SQL,
+    "term_frequencies": TERM_FREQUENCIES_SQL,
+    "fit_idf": FIT_IDF_SQL,
+    "tf_idf": TF_IDF_SQL,
+    "features_from_files": TF_IDF_SQL,
+    "topic_top_terms": TOPIC_TOP_TERMS_SQL,
+}

@@ -146,3 +146,84 @@ def append_messages(spark: SparkSession, root: str, out: str | None = None) -> D
     convert_messages(spark, root, records_dir)
     file_sinks.append_messages(msg.read_messages_json(spark, records_dir), target)
     return spark.read.parquet(target)
+
+
+# ---- DuckDB statements that state what the text jobs return --------------------
+#
+# DuckDB prints a BLOB cast to text with the bytes 0x00-0x1F, '"', "'", '\',
+# 0x7F and 0x80-0xFF escaped as \xHH. Undoing that (each byte of 0x80 or more
+# becoming U+FFFD, the backslash last) gives the one-character-per-byte text.
+_ESCAPED_ASCII = [c for c in range(0x01, 0x20)] + [0x22, 0x27, 0x7F]
+
+
+def _lossy_text_sql(blob: str) -> str:
+    expr = f"regexp_replace(CAST({blob} AS VARCHAR), '\\\\x[89A-F][0-9A-F]', chr(65533), 'g')"
+    for c in _ESCAPED_ASCII:
+        expr = f"replace({expr}, '\\x{c:02X}', chr({c}))"
+    return f"replace({expr}, '\\x5C', chr(92))"
+
+
+LOSSY_TEXT_SQL = _lossy_text_sql("content")
+# UTF-8 text: strict decoding where the bytes are valid UTF-8, else one U+FFFD per non-ASCII byte.
+UTF8_TEXT_SQL = f"coalesce(try(decode(content)), {LOSSY_TEXT_SQL})"
+# strip_headers' pattern, with Java's "." (no \n, \r, U+0085, U+2028, U+2029) spelled out for RE2.
+STRIPPED_TEXT_SQL = (
+    f"regexp_replace({UTF8_TEXT_SQL}, "
+    "'[\\r\\n]*[A-Z]+[-.\\w]+:[^\\r\\n\\x{0085}\\x{2028}\\x{2029}]*[\\r\\n]+', '', 'g')"
+)
+TOKENS_SQL = f"regexp_extract_all(lower({STRIPPED_TEXT_SQL}), '[a-z]{{4,}}')"
+# The words of four or more ASCII letters in Spark ML's default English stop list
+# (the only ones a training token can equal), in the list's own order.
+ENGLISH_STOPWORDS_4PLUS = (
+    "myself ours ourselves your yours yourself yourselves himself hers herself itself they them their "
+    "theirs themselves what which whom this that these those were been being have having does doing "
+    "because until while with about against between into through during before after above below from "
+    "down over under again further then once here there when where both each more most other some such "
+    "only same than very will just should cannot could ought would"
+).split()
+_STOP_LIST_SQL = "[" + ", ".join(f"'{w}'" for w in ENGLISH_STOPWORDS_4PLUS) + "]"
+TERMS_SQL = f"list_filter({TOKENS_SQL}, lambda x: NOT list_contains({_STOP_LIST_SQL}, x))"
+
+DECODE_LOSSY_SQL = f"SELECT path, {LOSSY_TEXT_SQL} AS text FROM newsgroup_posts"
+STRIP_HEADERS_SQL = f"SELECT path, {STRIPPED_TEXT_SQL} AS text FROM newsgroup_posts"
+REGEX_TOKENIZE_SQL = f"SELECT path, {TOKENS_SQL} AS tokens FROM newsgroup_posts"
+PREPARE_DOCUMENTS_SQL = f"SELECT path, {TERMS_SQL} AS terms FROM newsgroup_posts"
+
+_LINES_SQL = f"string_split({LOSSY_TEXT_SQL}, chr(10))"
+_HEADER_LINE_RE = "'^[-A-Za-z0-9_]+: '"
+# Unicode white space plus the information separators, trimmed from values and bodies.
+_TRIM_RE = "'^[\\s\\pZ\\x{1C}-\\x{1F}\\x{85}\\x{0B}]+|[\\s\\pZ\\x{1C}-\\x{1F}\\x{85}\\x{0B}]+$'"
+
+HEADER_LINES_SQL = (
+    f"SELECT path, list_filter({_LINES_SQL}, lambda x: regexp_matches(x, {_HEADER_LINE_RE})) AS lines "
+    "FROM newsgroup_posts"
+)
+MESSAGE_BODY_SQL = (
+    f"SELECT path, regexp_replace(array_to_string(list_filter({_LINES_SQL}, "
+    f"lambda x: NOT regexp_matches(x, {_HEADER_LINE_RE})), chr(10)), {_TRIM_RE}, '', 'g') AS body "
+    "FROM newsgroup_posts"
+)
+MESSAGE_HEADER_ROWS_SQL = f"""
+WITH lines AS (
+  SELECT path, unnest({_LINES_SQL}) AS line, generate_subscripts({_LINES_SQL}, 1) AS pos FROM newsgroup_posts
+),
+headers AS (
+  SELECT path, pos, split_part(line, ':', 1) AS name,
+         regexp_replace(substr(line, strpos(line, ':') + 1), {_TRIM_RE}, '', 'g') AS value
+  FROM lines WHERE regexp_matches(line, {_HEADER_LINE_RE})
+)
+SELECT split_part(path, '/', -2) AS group_name, split_part(path, '/', -1) AS file_name, name, value
+FROM (SELECT *, row_number() OVER (PARTITION BY path, name ORDER BY pos DESC) AS rn FROM headers)
+WHERE rn = 1
+"""
+
+REFERENCE_SQL: dict[str, str] = {
+    "decode_lossy": DECODE_LOSSY_SQL,
+    "strip_headers": STRIP_HEADERS_SQL,
+    "regex_tokenize": REGEX_TOKENIZE_SQL,
+    "remove_stopwords": PREPARE_DOCUMENTS_SQL,
+    "prepare_documents": PREPARE_DOCUMENTS_SQL,
+    "header_lines": HEADER_LINES_SQL,
+    "message_body": MESSAGE_BODY_SQL,
+    "message_header_rows": MESSAGE_HEADER_ROWS_SQL,
+}
