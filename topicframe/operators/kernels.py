@@ -195,16 +195,20 @@ def _score_blocked(queries: DataFrame, arrays: DataFrame, n: int, mode: str, dty
     q_rep = q.withColumn("qb", F.pmod(F.xxhash64("slug"), F.lit(nq)).cast("int")).withColumn(
         "cb", F.explode(F.sequence(F.lit(0), F.lit(nc - 1)))
     )
-    c_rep = arrays.withColumn("cb", (F.col("term_id") / F.lit(BLOCK_ROWS)).cast("int")).withColumn(
-        "qb", F.explode(F.sequence(F.lit(0), F.lit(nq - 1)))
-    )
+    # The candidate side gets its own column names: both sides derive from
+    # ``arrays``, and cogrouping two plans that share attributes is ambiguous.
+    c_rep = arrays.select(
+        F.col("term_id").alias("c_id"),
+        F.col("weights").alias("c_weights"),
+        (F.col("term_id") / F.lit(BLOCK_ROWS)).cast("int").alias("cb"),
+    ).withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(nq - 1))))
 
     def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:
             return pd.DataFrame({c.split()[0]: [] for c in _output_schema(mode).split(", ")})
-        right = right.sort_values("term_id")
-        c_ids = right["term_id"].to_numpy(np.int64)
-        c_mat = np.asarray(np.stack(right["weights"].to_numpy()), dtype=dtype)
+        right = right.sort_values("c_id")
+        c_ids = right["c_id"].to_numpy(np.int64)
+        c_mat = np.asarray(np.stack(right["c_weights"].to_numpy()), dtype=dtype)
         q_mat = np.asarray(np.stack(left["weights"].to_numpy()), dtype=dtype)
         return _score_frame(
             left["slug"].to_numpy(object), left["term_id"].to_numpy(np.int64), q_mat, c_ids, c_mat, n, mode
