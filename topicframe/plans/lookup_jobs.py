@@ -236,7 +236,7 @@ FROM ranked r JOIN model_terms q ON q.term_id = r.i JOIN model_terms t ON t.term
 WHERE r.rank <= 15
 """
 
-_ANSWERS = _SLUG_SCORES + """,
+LOOKUP_ANSWERS_CTE = _SLUG_SCORES + """,
 answers AS (
   SELECT s.slug,
          coalesce(list(t.token ORDER BY p.rank) FILTER (WHERE t.token IS NOT NULL), CAST([] AS VARCHAR[])) AS datum
@@ -245,12 +245,98 @@ answers AS (
 )
 """
 
-ANSWER_LOOKUP_BATCHES_SQL = _ANSWERS + """
+ANSWER_LOOKUP_BATCHES_SQL = LOOKUP_ANSWERS_CTE + """
 SELECT CAST(w.lookup_id AS BIGINT) AS lookup_id, w.batch_name, CAST(w.line_no AS INTEGER) AS line_no, w.slug, a.datum
 FROM lookup_words w LEFT JOIN answers a ON a.slug = w.slug
 """
 
+# Java's "." (no \n, \r, U+0085, U+2028, U+2029) spelled out for RE2.
+_ANY = "[^\\n\\r\\x{85}\\x{2028}\\x{2029}]"
+_REQUEST_RE = (
+    "'\\A\\[(\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}\\.\\d{3})\\+0000\\] \\[([^\\]]*)\\] INFO Request - "
+    f"(\\S+) ({_ANY}*) (Map\\({_ANY}*\\))\\z'"
+)
+_PARSED_LOG = f"""
+WITH lines AS (
+  SELECT DISTINCT entry_id, shipped_at, line FROM request_log WHERE regexp_matches(line, {_REQUEST_RE})
+),
+parts AS (
+  SELECT CAST(entry_id AS BIGINT) AS entry_id, shipped_at,
+         CAST(strptime(regexp_extract(line, {_REQUEST_RE}, 1), '%Y-%m-%dT%H:%M:%S.%g') AS TIMESTAMP) AS requested_at,
+         regexp_extract(line, {_REQUEST_RE}, 3) AS method,
+         regexp_extract(line, {_REQUEST_RE}, 4) AS uri,
+         regexp_extract(line, {_REQUEST_RE}, 5) AS params
+  FROM lines
+),
+paths AS (
+  SELECT *, split_part(uri, '?', 1) AS path,
+         list_filter(string_split(split_part(uri, '?', 1), '/'), lambda x: x <> '') AS segs
+  FROM parts
+),
+parsed AS (
+  SELECT entry_id, requested_at, method, uri, path,
+         CASE WHEN len(segs) = 2 AND segs[1] = 'lda' THEN coalesce(try(url_decode(segs[2])), segs[2]) END AS slug,
+         params, (epoch_us(shipped_at) - epoch_us(requested_at)) / 1e6 AS lag_seconds
+  FROM paths
+)
+"""
+
+PARSE_REQUEST_LOG_SQL = _PARSED_LOG + """
+SELECT entry_id, requested_at, method, uri, path, slug, params, lag_seconds FROM parsed
+"""
+
+ANSWER_LOGGED_LOOKUPS_SQL = _PARSED_LOG + """,
+slugs AS (SELECT DISTINCT slug FROM parsed WHERE method = 'GET' AND slug IS NOT NULL),
+known AS (SELECT s.slug, t.term_id AS i FROM slugs s JOIN model_terms t ON t.token = s.slug),
+scores AS (
+  SELECT k.slug, k.i, b.term_id AS j, SUM(a.weight * b.weight) AS score
+  FROM known k JOIN model_weights a ON a.term_id = k.i JOIN model_weights b ON b.topic = a.topic
+  GROUP BY k.slug, k.i, b.term_id
+),
+top15 AS (
+  SELECT * FROM (
+    SELECT slug, j, score,
+           CAST(row_number() OVER (PARTITION BY slug ORDER BY score DESC, j ASC) AS INTEGER) AS rank
+    FROM scores WHERE j <> i
+  ) WHERE rank <= 15
+),
+answers AS (
+  SELECT s.slug,
+         coalesce(list(t.token ORDER BY p.rank) FILTER (WHERE t.token IS NOT NULL), CAST([] AS VARCHAR[])) AS datum
+  FROM slugs s LEFT JOIN top15 p ON p.slug = s.slug LEFT JOIN model_terms t ON t.term_id = p.j
+  GROUP BY s.slug
+)
+SELECT r.entry_id, r.requested_at, r.slug, a.datum
+FROM parsed r JOIN answers a ON a.slug = r.slug
+WHERE r.method = 'GET'
+"""
+
+STORED_RESPONSE_SQL = """
+WITH slugs AS (SELECT DISTINCT slug FROM lookup_words WHERE slug IS NOT NULL),
+bodies AS (
+  SELECT regexp_extract(path, '^answers/(.*)\\.json$', 1) AS word,
+         CASE WHEN json_valid(body) THEN CAST(body AS JSON) END AS j
+  FROM resource_files WHERE regexp_matches(path, '^answers/.*\\.json$')
+),
+files AS (
+  SELECT word,
+         CASE WHEN json_type(j, '$.slug') = 'VARCHAR' AND json_type(j, '$.datum') = 'ARRAY'
+              THEN json_extract_string(j, '$.slug') END AS rs,
+         CASE WHEN json_type(j, '$.slug') = 'VARCHAR' AND json_type(j, '$.datum') = 'ARRAY'
+              THEN json_extract_string(j, '$.datum[*]') END AS rd
+  FROM bodies
+)
+SELECT s.slug,
+       CASE WHEN f.word IS NULL THEN s.slug ELSE f.rs END AS response_slug,
+       CASE WHEN f.word IS NULL THEN [chr(39) || s.slug || chr(39) || ' is not present in the text corpus'] ELSE f.rd END
+         AS datum
+FROM slugs s LEFT JOIN files f ON f.word = s.slug
+"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "parse_request_log": PARSE_REQUEST_LOG_SQL,
+    "answer_logged_lookups": ANSWER_LOGGED_LOOKUPS_SQL,
+    "stored_response": STORED_RESPONSE_SQL,
     "term_index": TERM_INDEX_SQL,
     "vocabulary_size": VOCABULARY_SIZE_SQL,
     "term_scores": TERM_SCORES_SQL,

@@ -174,7 +174,7 @@ def planted_topics(doc_terms: DataFrame, vocab_tokens: list[str], seed: int = 42
 # DuckDB statements over the same tables (registered as views under their
 # names) that state what the feature jobs return. Terms tied at the vocabulary
 # cut are taken in token order, as ``features.fit_vocabulary`` takes them.
-_VOCABULARY = f"""
+FEATURES_CTE = f"""
 WITH docs AS (SELECT path, {TERMS_SQL} AS terms FROM newsgroup_posts),
 occ AS (SELECT path, unnest(terms) AS token FROM docs),
 stats AS (SELECT token, count(*) AS corpus_freq, count(DISTINCT path) AS doc_freq FROM occ GROUP BY token),
@@ -194,11 +194,11 @@ idf AS (
 )
 """
 
-FIT_VOCABULARY_SQL = _VOCABULARY + "SELECT token, corpus_freq, doc_freq FROM vocab"
-VOCABULARY_TABLE_SQL = _VOCABULARY + "SELECT term_id, token, corpus_freq, doc_freq FROM vocab"
-TERM_FREQUENCIES_SQL = _VOCABULARY + "SELECT path, term_id, token, tf FROM tf"
-FIT_IDF_SQL = _VOCABULARY + "SELECT term_id, token, doc_freq, idf FROM idf"
-TF_IDF_SQL = _VOCABULARY + """
+FIT_VOCABULARY_SQL = FEATURES_CTE + "SELECT token, corpus_freq, doc_freq FROM vocab"
+VOCABULARY_TABLE_SQL = FEATURES_CTE + "SELECT term_id, token, corpus_freq, doc_freq FROM vocab"
+TERM_FREQUENCIES_SQL = FEATURES_CTE + "SELECT path, term_id, token, tf FROM tf"
+FIT_IDF_SQL = FEATURES_CTE + "SELECT term_id, token, doc_freq, idf FROM idf"
+TF_IDF_SQL = FEATURES_CTE + """
 SELECT tf.path, tf.term_id, tf.token, tf.tf, tf.tf * idf.idf AS tfidf FROM tf JOIN idf ON idf.term_id = tf.term_id
 """
 
