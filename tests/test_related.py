@@ -139,3 +139,13 @@ def test_stored_response(spark):
     assert (out["beta"].response_slug, out["beta"].datum) == ("Beta", [])
     assert (out["gamma"].response_slug, out["gamma"].datum) == (None, None)
     assert out["delta"].datum == ["'delta' is not present in the text corpus"]
+
+
+def test_stored_matrix_gives_the_same_answers(spark):
+    from topicframe.operators.matrix import term_term_matrix
+
+    w, vocab, tt = _model(spark, v=30, k=5)
+    slugs = _slugs(spark, WORDS)
+    a = sorted((r.slug, r.rank, r.token) for r in rel.related_terms(slugs, vocab, tt).collect())
+    b = sorted((r.slug, r.rank, r.token) for r in rel.related_terms_from_matrix(slugs, vocab, term_term_matrix(tt)).collect())
+    assert a == b and len(a) == 2 * 15

@@ -113,6 +113,23 @@ def related_terms(
     return _with_tokens(top, vocab)
 
 
+def related_terms_from_matrix(
+    slugs: DataFrame, vocab: DataFrame, term_term: DataFrame, n: int = RELATED_TERMS
+) -> DataFrame:
+    """``(slug, rank, token, score)`` read from a stored term-term table ``(i, j, score)``.
+
+    Each known slug selects its row ``i`` of the table (a filter that a table
+    clustered on ``i`` answers from few files), drops ``j = i`` and keeps the
+    n best by score, ties to the lower id. Every slug's group is at most V
+    rows and the top-n filter runs per task before the shuffle.
+    """
+    known = known_slugs(slugs, vocab).select("slug", F.col("term_id").alias("i"))
+    rows = term_term.join(known, "i").where(F.col("j") != F.col("i"))
+    w = Window.partitionBy("slug").orderBy(F.desc("score"), F.asc("j"))
+    top = rows.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
+    return _with_tokens(top.select("slug", "rank", F.col("j").cast("int").alias("term_id"), "score"), vocab)
+
+
 def _with_tokens(top: DataFrame, vocab: DataFrame) -> DataFrame:
     v = vocab.select(F.col("term_id").cast("int"), "token")
     return top.join(v, "term_id").select("slug", F.col("rank").cast("int"), "token", "score")

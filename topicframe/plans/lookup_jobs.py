@@ -51,6 +51,21 @@ def related_terms(spark: SparkSession, root: str) -> DataFrame:
     return rel.related_terms(_slugs(t), t.vocab(), t.term_topic())
 
 
+def related_terms_stored(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Related terms answered from the stored term-term table instead of the weights.
+
+    The table is published first (clustered on ``i``, as training stores
+    it) and then read back, so lookups are row filters on a stored table.
+    """
+    from topicframe.operators.matrix import term_term_matrix
+    from topicframe.sinks.files import layout_term_term
+
+    t = Tables(spark, root)
+    table = table or work_dir(spark, "term-term")
+    layout_term_term(term_term_matrix(t.term_topic()), table)
+    return rel.related_terms_from_matrix(_slugs(t), t.vocab(), spark.read.parquet(table))
+
+
 def related_response(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     slugs = _slugs(t)
@@ -344,6 +359,7 @@ REFERENCE_SQL: dict[str, str] = {
     "resolve_terms": RESOLVE_TERMS_SQL,
     "related_term_set": RELATED_TERM_SET_SQL,
     "related_terms": RELATED_TERMS_SQL,
+    "related_terms_stored": RELATED_TERMS_SQL,
     "related_response": RELATED_RESPONSE_SQL,
     "not_found_response": NOT_FOUND_RESPONSE_SQL,
     "related_terms_all_vocabulary": RELATED_TERMS_ALL_VOCABULARY_SQL,
