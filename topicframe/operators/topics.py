@@ -10,7 +10,6 @@ assembly needs no shuffle.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from pyspark.ml.clustering import LDA, LocalLDAModel
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
 from pyspark.ml.linalg import Vectors
@@ -109,17 +108,20 @@ def topic_matrix(model) -> np.ndarray:
 
 
 def term_topic_table(spark: SparkSession, model) -> DataFrame:
-    """``(term_id, topic, weight)``: every cell of the V x k topic matrix, unchanged."""
+    """``(term_id, topic, weight)``: every cell of the V x k topic matrix, unchanged.
+
+    The model-sized matrix goes to the JVM as one row-major array and is
+    unpivoted there, so V x k rows are never built in Python.
+    """
     mat = topic_matrix(model)
-    v, k = mat.shape
-    pdf = pd.DataFrame(
-        {
-            "term_id": np.repeat(np.arange(v, dtype=np.int32), k),
-            "topic": np.tile(np.arange(k, dtype=np.int32), v),
-            "weight": mat.reshape(-1).astype(np.float64),
-        }
+    k = int(mat.shape[1]) if mat.ndim == 2 else 0
+    flat = spark.createDataFrame([(mat.reshape(-1).astype(float).tolist(),)], "w array<double>")
+    cells = flat.select(F.posexplode("w").alias("pos", "weight"))
+    return cells.select(
+        F.floor(F.col("pos") / F.lit(max(k, 1))).cast("int").alias("term_id"),
+        F.pmod(F.col("pos"), F.lit(max(k, 1))).cast("int").alias("topic"),
+        "weight",
     )
-    return spark.createDataFrame(pdf, "term_id int, topic int, weight double")
 
 
 def topic_top_terms(term_topic: DataFrame, vocab: DataFrame, n: int = DEFAULT_TOP_TERMS) -> DataFrame:

@@ -15,6 +15,22 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least as many tasks as the cluster has cores.
+
+    Parquet is split at row-group boundaries, so a table written as a few
+    large row groups is read by a few tasks however many cores there are,
+    and the CPU-heavy text work after the scan inherits that. Such an input
+    is small by construction (a few row groups), so spreading its rows
+    round-robin is a cheap shuffle; a large table already has more splits
+    than cores and is returned unchanged, with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 class Tables:
     """The archive's tables under one folder, read lazily with only the needed columns."""
 
@@ -27,7 +43,7 @@ class Tables:
 
     def posts(self) -> DataFrame:
         """Message files as a binary file scan returns them: path, modified_at, length, content."""
-        return read_posts(self.spark, table_path(self.root, "newsgroup_posts"))
+        return spread(read_posts(self.spark, table_path(self.root, "newsgroup_posts")))
 
     def request_log(self) -> DataFrame:
         return self.read("request_log")
