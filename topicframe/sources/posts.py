@@ -31,13 +31,17 @@ def read_posts(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select("path", "modified_at", "length", "content")
 
 
-def read_spool(spark: SparkSession, root: str, relative_to: str | None = None) -> DataFrame:
+def read_spool(
+    spark: SparkSession, root: str, relative_to: str | None = None, include_empty: bool = True
+) -> DataFrame:
     """Scan ``<root>/<group>/<file>`` as bytes: one row per file, empty files included.
 
     Spark's file scans skip zero-length files, so those are added back from
     the file listing Spark already holds for the scan (``inputFiles``); only
-    the paths missing from the scan are looked up, so the extra work is
-    proportional to the number of empty files. ``path`` is made relative to
+    the paths missing from the scan are looked up. The comparison copies the
+    listing into a DataFrame through the driver, one path per file, so for
+    spools of hundreds of millions of files pass ``include_empty=False``
+    and accept that empty files give no row. ``path`` is made relative to
     ``relative_to`` when given (default: keep the full URI).
     """
     scan = spark.read.format("binaryFile").load(root.rstrip("/") + "/*/*")
@@ -47,6 +51,8 @@ def read_spool(spark: SparkSession, root: str, relative_to: str | None = None) -
         F.col("length"),
         F.col("content"),
     )
+    if not include_empty:
+        return _relative(files, relative_to)
     listed = scan.inputFiles()
     listing = spark.createDataFrame([(p,) for p in listed], "path string")
     missing = listing.join(
@@ -54,6 +60,10 @@ def read_spool(spark: SparkSession, root: str, relative_to: str | None = None) -
     )
     empty_rows = _empty_file_rows(spark, [r.path for r in missing.collect()])
     out = files.unionByName(empty_rows) if empty_rows is not None else files
+    return _relative(out, relative_to)
+
+
+def _relative(out: DataFrame, relative_to: str | None) -> DataFrame:
     if relative_to is not None:
         prefix = relative_to.rstrip("/") + "/"
         out = out.withColumn(
