@@ -132,9 +132,16 @@ def answer_lookup_batches(spark: SparkSession, root: str, out: str | None = None
 
 
 def answer_logged_lookups(spark: SparkSession, root: str) -> DataFrame:
-    """One answer per logged ``GET /lda/<word>`` request (re-shipped records once)."""
+    """One answer per logged ``GET /lda/<word>`` request (re-shipped records once).
+
+    Lines are parsed once and filtered to lookups before the one
+    de-duplicating shuffle; the distinct requested words are taken from that
+    same result, so the exchange is reused rather than recomputed. A word that
+    is a large share of all requests is scored once.
+    """
     t = Tables(spark, root)
-    requests = lookup_requests(parse_request_lines(t.request_log()))
+    parsed = parse_request_lines(t.request_log(), dedupe=False)
+    requests = lookup_requests(parsed).select("entry_id", "requested_at", "slug").distinct()
     answers = answers_for(rel.distinct_slugs(requests), t.vocab(), t.term_topic())
     return requests.join(answers, "slug", "left").select("entry_id", "requested_at", "slug", "datum")
 

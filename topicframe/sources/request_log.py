@@ -33,12 +33,14 @@ def _segments(path) -> F.Column:
 def parse_request_lines(log: DataFrame, dedupe: bool = True) -> DataFrame:
     """``(entry_id, requested_at, method, uri, path, slug, params, lag_seconds)``, re-shipped copies once.
 
-    Copies of a record share ``entry_id`` (the whole row repeats), so one row
-    per ``entry_id`` is kept; the de-duplication is a partially aggregated
-    shuffle on ``entry_id``.
+    A re-shipped record repeats the whole row, so copies are removed by a
+    plain ``distinct`` over the record's fields, after non-request lines are
+    filtered out: a hash aggregate that drops local copies before its shuffle.
     """
     line = F.col("line")
-    matched = log.where(line.rlike(REQUEST_LINE_PATTERN))
+    matched = log.where(line.rlike(REQUEST_LINE_PATTERN)).select("entry_id", "shipped_at", "line")
+    if dedupe:
+        matched = matched.distinct()
     parts = matched.select(
         F.col("entry_id").cast("bigint"),
         F.col("shipped_at"),
@@ -64,7 +66,7 @@ def parse_request_lines(log: DataFrame, dedupe: bool = True) -> DataFrame:
         "params",
         (F.unix_micros("shipped_at") - F.unix_micros("requested_at")).cast("double").alias("lag_us"),
     ).withColumn("lag_seconds", F.col("lag_us") / 1e6).drop("lag_us")
-    return out.dropDuplicates(["entry_id"]) if dedupe else out
+    return out
 
 
 def lookup_requests(parsed: DataFrame) -> DataFrame:
