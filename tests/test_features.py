@@ -88,3 +88,13 @@ def test_idf_is_zero_for_a_term_in_every_document(spark):
 def test_empty_vocabulary_is_a_clear_error():
     with pytest.raises(feat.EmptyVocabularyError):
         feat.require_vocabulary([], 3)
+
+
+def test_one_join_equals_two(spark):
+    frame = spark.createDataFrame(_docs(seed=5), "path string, terms array<string>")
+    counts = feat.document_term_counts(frame)
+    vocab = feat.vocabulary_table(feat.fit_vocabulary(counts, 12, 2))
+    idf = feat.fit_idf(vocab, frame.count())
+    a = sorted(feat.tf_idf(feat.term_frequencies(counts, vocab), idf).collect())
+    b = sorted(feat.weighted_counts(counts, idf).collect())
+    assert a == b and len(a) > 0

@@ -140,6 +140,21 @@ def tf_idf(tf: DataFrame, idf: DataFrame, vocab_size_bound: int = DEFAULT_VOCAB_
     )
 
 
+def weighted_counts(
+    counts: DataFrame, idf: DataFrame, vocab_size_bound: int = DEFAULT_VOCAB_SIZE, key: str = "path"
+) -> DataFrame:
+    """``(key, term_id, token, tf, tfidf)`` in one join of the counts with the IDF table on token.
+
+    The IDF table carries the vocabulary (term_id, token), so one broadcast
+    join both keeps vocabulary terms only and weights them; term
+    frequencies are this frame without ``tfidf``.
+    """
+    w = _maybe_broadcast(idf.select("token", "term_id", "idf"), vocab_size_bound)
+    return counts.join(w, "token").select(
+        F.col(key), "term_id", "token", "tf", (F.col("tf").cast("double") * F.col("idf")).alias("tfidf")
+    )
+
+
 def require_vocabulary(vocab_tokens: list[str], min_df: int) -> None:
     """Fail with a clear message when the vocabulary came out empty."""
     if not vocab_tokens:

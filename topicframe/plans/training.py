@@ -64,8 +64,8 @@ def build_features(
         vocab = spark.read.parquet(f"{out_dir}/vocabulary")
     n_docs = doc_terms.count()
     idf = feat.fit_idf(vocab, n_docs)
-    tf = feat.term_frequencies(counts, vocab, size)
-    tfidf = feat.tf_idf(tf, idf, size)
+    tfidf = feat.weighted_counts(counts, idf, size)
+    tf = tfidf.select("path", "term_id", "token", "tf")
     if out_dir is not None:
         idf.write.mode("overwrite").parquet(f"{out_dir}/idf")
         tfidf.write.mode("overwrite").parquet(f"{out_dir}/tfidf")
