@@ -1,4 +1,4 @@
-"""Compare a query's DataFrame with its DuckDB reference SQL, as sets of rows.
+"""Compare a DataFrame with the rows of a DuckDB statement, as sets of rows.
 
 Floats are compared with a relative tolerance; arrays, maps and structs are
 compared by value. Rows are matched after sorting on every non-float column
