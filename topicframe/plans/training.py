@@ -45,12 +45,15 @@ def build_features(
     size: int = feat.DEFAULT_VOCAB_SIZE,
     min_df: int = feat.DEFAULT_MIN_DF,
     out_dir: str | None = None,
+    store_weights: bool = True,
 ) -> Features:
     """Terms, vocabulary, counts, IDF and TF-IDF for every post.
 
-    With ``out_dir`` the per-post terms, the vocabulary, the IDF table and the
-    TF-IDF table are written there (Parquet) and the returned frames read
-    those files.
+    With ``out_dir`` the per-post terms, the vocabulary and the IDF table are
+    written there (Parquet) and the returned frames read those files; the
+    TF-IDF table is written too unless ``store_weights`` is false (a model fit
+    needs only the terms and the IDF values, and the weights stay derivable
+    from the stored tables).
     """
     docs = documents_from_files(posts)
     doc_terms = feat.prepare_documents(docs, english_stopwords(spark))
@@ -68,9 +71,11 @@ def build_features(
     tf = tfidf.select("path", "term_id", "token", "tf")
     if out_dir is not None:
         idf.write.mode("overwrite").parquet(f"{out_dir}/idf")
-        tfidf.write.mode("overwrite").parquet(f"{out_dir}/tfidf")
         idf = spark.read.parquet(f"{out_dir}/idf")
-        tfidf = spark.read.parquet(f"{out_dir}/tfidf")
+        tfidf = feat.weighted_counts(counts, idf, size)
+        if store_weights:
+            tfidf.write.mode("overwrite").parquet(f"{out_dir}/tfidf")
+            tfidf = spark.read.parquet(f"{out_dir}/tfidf")
         tf = tfidf.select("path", "term_id", "token", "tf")
     return Features(doc_terms, vocab, idf, tf, tfidf, n_docs)
 
@@ -102,7 +107,7 @@ def fit_topic_model(
     **lda_params,
 ) -> TrainedModel:
     """Features, then LDA on the TF-IDF vectors (not raw counts)."""
-    fs = build_features(spark, posts, size, min_df, out_dir)
+    fs = build_features(spark, posts, size, min_df, out_dir, store_weights=False)
     tokens, idf_values = model_inputs(fs, min_df)
     vectors = topics.lda_features(fs.doc_terms, tokens, idf_values)
     if out_dir is not None:
