@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from topicframe.operators import approx
 from topicframe.operators import related as rel
+from topicframe.operators.skew import key_counts, lookup_join
 from topicframe.plans.tables import Tables, work_dir
 from topicframe.sources import jdbc as jdbc_source
 from topicframe.sources.request_log import lookup_requests, parse_request_lines
@@ -117,13 +118,14 @@ def answer_lookup_batches(spark: SparkSession, root: str, out: str | None = None
 
     Distinct slugs are answered once and the answers joined back to every
     line, so a word repeated on many lines (a hot word) costs one lookup;
-    adaptive execution splits the hot key's partition in that join.
+    the join sends the heaviest words' lines through a bounded broadcast
+    instead of one shuffled partition.
     """
     t = Tables(spark, root)
-    words = t.lookup_words()
-    answers = answers_for(rel.distinct_slugs(words), t.vocab(), t.term_topic())
-    lines = words.select("lookup_id", "batch_name", F.col("line_no").cast("int"), "slug")
-    out_df = lines.join(answers, "slug", "left").select(
+    lines = t.lookup_words().select("lookup_id", "batch_name", F.col("line_no").cast("int"), "slug")
+    counts = key_counts(lines, "slug")
+    answers = answers_for(counts.select("slug"), t.vocab(), t.term_topic())
+    out_df = lookup_join(lines, answers, "slug", counts=counts).select(
         F.col("lookup_id").cast("bigint"), "batch_name", "line_no", "slug", "datum"
     )
     out = out or work_dir(spark, "answers")
@@ -131,19 +133,24 @@ def answer_lookup_batches(spark: SparkSession, root: str, out: str | None = None
     return out_df
 
 
-def answer_logged_lookups(spark: SparkSession, root: str) -> DataFrame:
+def answer_logged_lookups(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """One answer per logged ``GET /lda/<word>`` request (re-shipped records once).
 
-    Lines are parsed once and filtered to lookups before the one
-    de-duplicating shuffle; the distinct requested words are taken from that
-    same result, so the exchange is reused rather than recomputed. A word that
-    is a large share of all requests is scored once.
+    The log is parsed once, filtered to lookups and de-duplicated in one
+    shuffle, and written to the shared work folder. Counting words, scoring
+    them and joining the answers back all read that stored table, so the
+    regular-expression parse of the log never runs twice and a lost executor
+    does not recompute it. A word that is a large share of all requests is
+    scored once, and its requests meet its answer through a bounded broadcast.
     """
     t = Tables(spark, root)
     parsed = parse_request_lines(t.request_log(), dedupe=False)
-    requests = lookup_requests(parsed).select("entry_id", "requested_at", "slug").distinct()
-    answers = answers_for(rel.distinct_slugs(requests), t.vocab(), t.term_topic())
-    return requests.join(answers, "slug", "left").select("entry_id", "requested_at", "slug", "datum")
+    work = work or work_dir(spark, "logged-lookups")
+    lookup_requests(parsed).select("entry_id", "requested_at", "slug").distinct().write.mode("overwrite").parquet(work)
+    requests = spark.read.parquet(work)
+    counts = key_counts(requests, "slug")
+    answers = answers_for(counts.select("slug"), t.vocab(), t.term_topic())
+    return lookup_join(requests, answers, "slug", counts=counts).select("entry_id", "requested_at", "slug", "datum")
 
 
 def parse_request_log(spark: SparkSession, root: str) -> DataFrame:
