@@ -217,7 +217,49 @@ FROM (SELECT *, row_number() OVER (PARTITION BY path, name ORDER BY pos DESC) AS
 WHERE rn = 1
 """
 
+HEADER_MAP_SQL = f"""
+WITH lines AS (
+  SELECT path, unnest({_LINES_SQL}) AS line, generate_subscripts({_LINES_SQL}, 1) AS pos FROM newsgroup_posts
+),
+headers AS (
+  SELECT path, pos, split_part(line, ':', 1) AS name,
+         regexp_replace(substr(line, strpos(line, ':') + 1), {_TRIM_RE}, '', 'g') AS value
+  FROM lines WHERE regexp_matches(line, {_HEADER_LINE_RE})
+),
+last AS (
+  SELECT path, name, value
+  FROM (SELECT *, row_number() OVER (PARTITION BY path, name ORDER BY pos DESC) AS rn FROM headers)
+  WHERE rn = 1
+),
+maps AS (SELECT path, map(list(name), list(value)) AS headers FROM last GROUP BY path)
+SELECT p.path, coalesce(m.headers, CAST(map() AS MAP(VARCHAR, VARCHAR))) AS headers
+FROM newsgroup_posts p LEFT JOIN maps m ON m.path = p.path
+"""
+
+# The message rows (group, file, header map, body) as written and read back.
+MESSAGES_SQL = f"""
+SELECT split_part(h.path, '/', -2) AS group_name, split_part(h.path, '/', -1) AS file_name, h.headers, b.body
+FROM ({HEADER_MAP_SQL}) h JOIN ({MESSAGE_BODY_SQL}) b ON b.path = h.path
+"""
+
+# Records: the header map without any "body" header, names in sorted order, then the body.
+CONVERT_MESSAGES_SQL = f"""
+WITH m AS ({MESSAGES_SQL})
+SELECT group_name, file_name, headers, body,
+       CAST(to_json(map_concat(
+         map(list_sort(list_filter(map_keys(headers), lambda k: k <> 'body')),
+             list_transform(list_sort(list_filter(map_keys(headers), lambda k: k <> 'body')), lambda k: headers[k])),
+         map(['body'], [body]))) AS VARCHAR) AS record
+FROM m
+"""
+MESSAGE_RECORD_SQL = f"SELECT group_name, file_name, record FROM ({CONVERT_MESSAGES_SQL})"
+
 REFERENCE_SQL: dict[str, str] = {
+    "convert_messages": CONVERT_MESSAGES_SQL,
+    "message_record": MESSAGE_RECORD_SQL,
+    "write_messages_json": MESSAGES_SQL,
+    "append_messages": MESSAGES_SQL,
+    "header_map": HEADER_MAP_SQL,
     "decode_lossy": DECODE_LOSSY_SQL,
     "strip_headers": STRIP_HEADERS_SQL,
     "regex_tokenize": REGEX_TOKENIZE_SQL,
