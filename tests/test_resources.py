@@ -15,6 +15,8 @@ def _resources(spark):
             ("stopwords/cut.json", '{"stopwords": ["the", "a'),
             ("stopwords/string.json", '{"stopwords": "the"}'),
             ("stopwords/empty.json", ""),
+            ("stopwords/bom.json", '\ufeff{"stopwords": ["x"], "note": "extra key"}'),
+            ("stopwords/extra.json", '{"stopwords": ["x"], "note": "extra key"}'),
             ("topics/current.json", TREE),
             ("topics/broken.json", '{"name": "x", "children": [{"name"'),
             ("answers/delorean.json", '{"slug": "delorean", "datum": ["time"]}'),
@@ -26,7 +28,9 @@ def _resources(spark):
 def test_stop_lists(spark):
     res = _resources(spark)
     assert stop_list(res, "stopwords/good.json") == ["the", "The", " about", ""]
-    for bad in ("stopwords/cut.json", "stopwords/string.json", "stopwords/empty.json", "stopwords/missing.json"):
+    assert stop_list(res, "stopwords/extra.json") == ["x"]
+    for bad in ("stopwords/cut.json", "stopwords/string.json", "stopwords/empty.json", "stopwords/missing.json",
+                "stopwords/bom.json"):
         assert stop_list(res, bad) == [""]
 
 

@@ -254,7 +254,49 @@ FROM m
 """
 MESSAGE_RECORD_SQL = f"SELECT group_name, file_name, record FROM ({CONVERT_MESSAGES_SQL})"
 
+# Line sentences: UTF-8 text split on \n, a trailing \r dropped, each line cut on
+# runs of ASCII white space; tokens lowercased and joined in order.
+SENTENCE_TOKENS_SQL = f"""
+WITH lines AS (
+  SELECT path, unnest(string_split({UTF8_TEXT_SQL}, chr(10))) AS line,
+         generate_subscripts(string_split({UTF8_TEXT_SQL}, chr(10)), 1) AS ln
+  FROM newsgroup_posts
+),
+toks AS (
+  SELECT path, ln,
+         list_transform(
+           list_filter(regexp_split_to_array(regexp_replace(line, '\r$', ''), '[ \t\n\x0B\f\r]+'), lambda t: t <> ''),
+           lambda t: lower(t)) AS t
+  FROM lines
+),
+per_post AS (SELECT path, flatten(list(t ORDER BY ln)) AS tokens FROM toks GROUP BY path)
+SELECT p.path, coalesce(q.tokens, CAST([] AS VARCHAR[])) AS tokens
+FROM newsgroup_posts p LEFT JOIN per_post q ON q.path = p.path
+"""
+
+KEEP_ALPHABETIC_SQL = f"""
+SELECT path, list_filter(tokens, lambda t: regexp_full_match(t, '[a-z]+')) AS terms FROM ({SENTENCE_TOKENS_SQL})
+"""
+
+# The stored stop list: its "stopwords" string array, or [''] when the body is unreadable.
+REMOVE_CUSTOM_STOPWORDS_SQL = f"""
+WITH body AS (
+  SELECT CASE WHEN json_valid(body) THEN CAST(body AS JSON) END AS j
+  FROM resource_files WHERE path = '{DEFAULT_STOP_LIST}'
+),
+stop AS (
+  SELECT coalesce(
+    (SELECT CASE WHEN json_type(j, '$.stopwords') = 'ARRAY' THEN json_extract_string(j, '$.stopwords[*]') END FROM body),
+    ['']) AS words
+)
+SELECT q.path, list_filter(q.tokens, lambda t: NOT list_contains(stop.words, t)) AS terms
+FROM ({SENTENCE_TOKENS_SQL}) q CROSS JOIN stop
+"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "sentence_tokens": SENTENCE_TOKENS_SQL,
+    "keep_alphabetic": KEEP_ALPHABETIC_SQL,
+    "remove_custom_stopwords": REMOVE_CUSTOM_STOPWORDS_SQL,
     "convert_messages": CONVERT_MESSAGES_SQL,
     "message_record": MESSAGE_RECORD_SQL,
     "write_messages_json": MESSAGES_SQL,
