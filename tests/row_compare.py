@@ -58,7 +58,8 @@ def _close(a, b, rel=1e-6, abs_tol=1e-9) -> bool:
 
 def _spark_value(v):
     if hasattr(v, "asDict"):
-        return tuple(_spark_value(x) for x in v)
+        # A struct compares by field name, as DuckDB returns structs as dicts.
+        return {k: _spark_value(x) for k, x in v.asDict(recursive=False).items()}
     if isinstance(v, list):
         return [_spark_value(x) for x in v]
     if isinstance(v, dict):

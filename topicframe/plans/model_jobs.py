@@ -214,7 +214,21 @@ FROM ranked r JOIN totals s ON s.topic = r.topic JOIN model_terms t ON t.term_id
 WHERE r.rank <= 8
 """
 
+# The deployed model's tree: root "flash", the ten lowest topic ids, each named after its first leaf.
+TOPIC_TREE_SQL = f"""
+WITH top AS ({TOPIC_TOP_TERMS_SQL}),
+chosen AS (SELECT DISTINCT topic FROM top ORDER BY topic LIMIT 10),
+children AS (
+  SELECT topic,
+         {{'name': min(token) FILTER (WHERE rank = 1),
+           'children': list({{'name': token, 'size': size}} ORDER BY rank)}} AS child
+  FROM top WHERE topic IN (SELECT topic FROM chosen) GROUP BY topic
+)
+SELECT 'flash' AS name, list(child ORDER BY topic) AS children FROM children
+"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "topic_tree": TOPIC_TREE_SQL,
     "fit_vocabulary": FIT_VOCABULARY_SQL,
     "vocabulary_table": VOCABULARY_TABLE_SQL,
     "term_frequencies": TERM_FREQUENCIES_SQL,
