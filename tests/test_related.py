@@ -149,3 +149,17 @@ def test_stored_matrix_gives_the_same_answers(spark):
     a = sorted((r.slug, r.rank, r.token) for r in rel.related_terms(slugs, vocab, tt).collect())
     b = sorted((r.slug, r.rank, r.token) for r in rel.related_terms_from_matrix(slugs, vocab, term_term_matrix(tt)).collect())
     assert a == b and len(a) == 2 * 15
+
+
+def test_batch_answers_one_file_per_batch(spark, scratch):
+    import os
+
+    from topicframe.plans.lookup_jobs import write_batch_answers
+
+    rows = [(i, f"b{i % 3}", i, "w", ["x"]) for i in range(40)]
+    df = spark.createDataFrame(rows, "lookup_id bigint, batch_name string, line_no int, slug string, datum array<string>")
+    write_batch_answers(df.repartition(5), f"{scratch}/answers")
+    for b in ("b0", "b1", "b2"):
+        files = [f for f in os.listdir(f"{scratch}/answers/batch_name={b}") if f.endswith(".json")]
+        assert len(files) == 1
+    assert spark.read.json(f"{scratch}/answers").count() == 40

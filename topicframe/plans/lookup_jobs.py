@@ -114,7 +114,7 @@ def serve_related_terms_from_store(
 
 
 def answer_lookup_batches(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Answer every line of every submitted word list; one answer file per batch.
+    """Answer every line of every submitted word list; one answer file per batch, read back.
 
     Distinct slugs are answered once and the answers joined back to every
     line, so a word repeated on many lines (a hot word) costs one lookup;
@@ -129,8 +129,25 @@ def answer_lookup_batches(spark: SparkSession, root: str, out: str | None = None
         F.col("lookup_id").cast("bigint"), "batch_name", "line_no", "slug", "datum"
     )
     out = out or work_dir(spark, "answers")
-    out_df.write.mode("overwrite").partitionBy("batch_name").json(out)
-    return out_df
+    write_batch_answers(out_df, out)
+    schema = "lookup_id bigint, line_no int, slug string, datum array<string>, batch_name string"
+    return spark.read.schema(schema).json(out).select("lookup_id", "batch_name", "line_no", "slug", "datum")
+
+
+def write_batch_answers(answers: DataFrame, out: str) -> None:
+    """One JSON-lines file per batch, in ``batch_name=<name>`` folders, lines in file order.
+
+    All of a batch's rows meet in one task, so each batch gets exactly one
+    file. The scoring and joins are done before this exchange, so a large
+    batch only costs its own write.
+    """
+    (
+        answers.repartition("batch_name")
+        .sortWithinPartitions("batch_name", "line_no")
+        .write.mode("overwrite")
+        .partitionBy("batch_name")
+        .json(out)
+    )
 
 
 def answer_logged_lookups(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
