@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicframe.functions import messages as mf
 from topicframe.functions import text as tx
 from topicframe.operators import features as feat
 from topicframe.operators import messages as msg
@@ -123,11 +124,16 @@ def message_header_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def convert_messages(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Convert every file and write one JSON object per message, one folder per group (overwriting)."""
+    """Convert every file and write one JSON object per message, one folder per group (overwriting).
+
+    Returns the written messages read back, with each record rebuilt from
+    the stored header map and body, so the files are decoded and parsed once.
+    """
     out = out or work_dir(spark, "messages")
     messages = msg.convert_messages(Tables(spark, root).posts())
     file_sinks.write_messages_json(messages, out)
-    return messages.select("group_name", "file_name", "headers", "body", "record")
+    back = msg.read_messages_json(spark, out)
+    return back.select("group_name", "file_name", "headers", "body", mf.message_record("headers", "body").alias("record"))
 
 
 def write_messages_json(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
