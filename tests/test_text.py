@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
 from topicframe.functions import text as tx
 
 
@@ -77,4 +75,3 @@ def test_in_row_counts(spark):
     rows = s.select(tx.run_counts("s", tx.run_starts("s")).alias("c")).collect()
     assert [(x.token, x.tf) for x in rows[0].c] == [("a", 1), ("b", 3), ("c", 1)]
     assert rows[1].c == [] and rows[2].c == []
-    assert F is not None
