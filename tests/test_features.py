@@ -98,3 +98,16 @@ def test_one_join_equals_two(spark):
     a = sorted(feat.tf_idf(feat.term_frequencies(counts, vocab), idf).collect())
     b = sorted(feat.weighted_counts(counts, idf).collect())
     assert a == b and len(a) > 0
+
+
+def test_training_fails_clearly_without_a_vocabulary(spark, scratch):
+    from topicframe.plans import training
+
+    # Two made-up posts: no term can occur in three posts.
+    raw = [b"Subject: a\n\nalpha beta gamma", b"delta epsilon"]
+    posts = spark.createDataFrame(
+        [(f"spool/g/{i}", None, len(c), bytearray(c)) for i, c in enumerate(raw)],
+        "path string, modified_at timestamp, length long, content binary",
+    )
+    with pytest.raises(feat.EmptyVocabularyError):
+        training.fit_topic_model(spark, posts, k=2, max_iter=1, out_dir=f"{scratch}/fit")

@@ -62,3 +62,26 @@ def test_term_topic_table_is_every_cell(spark):
         np.array([r.weight for r in cells.orderBy("term_id", "topic").collect()]).reshape(5, 3),
         model.topicsMatrix().toArray(),
     )
+
+
+def test_saved_model_round_trip_and_overwrite(spark, scratch):
+    import pytest
+    from pyspark.ml.linalg import Vectors
+
+    from topicframe.sinks.files import save_topic_model
+    from topicframe.sources.model import load_term_topic
+
+    docs = spark.createDataFrame(
+        [(f"d{i}", Vectors.sparse(6, {i % 6: 1.0, (i + 2) % 6: 3.0})) for i in range(24)], ["path", "features"]
+    )
+    older = topics.fit_lda(docs, k=2, max_iter=2, subsampling_rate=1.0)
+    newer = topics.fit_lda(docs, k=4, max_iter=3, subsampling_rate=1.0)
+    path = f"{scratch}/model"
+    save_topic_model(older, path)
+    save_topic_model(newer, path)
+    save_topic_model(newer, path)
+    back = load_term_topic(spark, path).orderBy("term_id", "topic").collect()
+    assert len(back) == 6 * 4
+    assert np.array_equal(np.array([r.weight for r in back]).reshape(6, 4), newer.topicsMatrix().toArray())
+    with pytest.raises(Exception):
+        load_term_topic(spark, f"{scratch}/no-such-model").count()
