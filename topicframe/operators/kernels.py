@@ -133,10 +133,15 @@ def _score_frame(
     return pd.concat(parts, ignore_index=True)
 
 
-def _output_schema(mode: str) -> str:
+def _output_schema(mode: str, key_type: str = "string") -> str:
     if mode == ALL:
-        return "slug string, term_id int, score double"
-    return "slug string, rank int, term_id int, score double"
+        return f"slug {key_type}, term_id int, score double"
+    return f"slug {key_type}, rank int, term_id int, score double"
+
+
+def _key_type(queries: DataFrame) -> str:
+    """``int`` when the query key is an integer column (kept numeric in the tasks), else ``string``."""
+    return "int" if queries.schema["slug"].dataType.typeName() in ("integer", "short", "byte") else "string"
 
 
 def score_queries(
@@ -152,16 +157,17 @@ def score_queries(
     Returns ``(slug, rank, term_id, score)`` top-n rows per query (RELATED,
     TOP_IDS) or ``(slug, term_id, score)`` for every term (ALL).
     """
+    key_type = _key_type(queries)
     v, k = model_shape(term_topic)
     if v == 0 or k == 0:
-        return queries.sparkSession.createDataFrame([], _output_schema(mode))
+        return queries.sparkSession.createDataFrame([], _output_schema(mode, key_type))
     arrays = weight_arrays(term_topic, k)
     if v * k * np.dtype(dtype).itemsize <= max_broadcast_bytes:
-        return _score_broadcast(queries, arrays, n, mode, dtype)
-    return _score_blocked(queries, arrays, n, mode, dtype)
+        return _score_broadcast(queries, arrays, n, mode, dtype, key_type)
+    return _score_blocked(queries, arrays, n, mode, dtype, key_type)
 
 
-def _score_broadcast(queries: DataFrame, arrays: DataFrame, n: int, mode: str, dtype) -> DataFrame:
+def _score_broadcast(queries: DataFrame, arrays: DataFrame, n: int, mode: str, dtype, key_type: str) -> DataFrame:
     spark = queries.sparkSession
     pdf = arrays.toPandas().sort_values("term_id")
     ids = pdf["term_id"].to_numpy(np.int64)
@@ -179,14 +185,16 @@ def _score_broadcast(queries: DataFrame, arrays: DataFrame, n: int, mode: str, d
             known = c_ids[rows] == q_ids
             if not known.all():
                 batch, q_ids, rows = batch[known], q_ids[known], rows[known]
-            yield _score_frame(
-                batch["slug"].to_numpy(object), q_ids, c_mat[rows], c_ids, c_mat, n, mode
-            )
+            yield _score_frame(batch["slug"].to_numpy(), q_ids, c_mat[rows], c_ids, c_mat, n, mode)
 
-    return queries.select("slug", F.col("term_id").cast("int")).mapInPandas(run, _output_schema(mode))
+    # The query rows are few bytes, so adaptive execution would pack them into
+    # one task; each one yields up to V scores, so they are spread over every
+    # core of the cluster instead.
+    spread = queries.select("slug", F.col("term_id").cast("int")).repartition(spark.sparkContext.defaultParallelism)
+    return spread.mapInPandas(run, _output_schema(mode, key_type))
 
 
-def _score_blocked(queries: DataFrame, arrays: DataFrame, n: int, mode: str, dtype) -> DataFrame:
+def _score_blocked(queries: DataFrame, arrays: DataFrame, n: int, mode: str, dtype, key_type: str) -> DataFrame:
     q = queries.select("slug", F.col("term_id").cast("int")).join(arrays, "term_id")
     s_count = q.count()
     v_max = arrays.agg(F.max("term_id")).first()[0]
@@ -205,19 +213,19 @@ def _score_blocked(queries: DataFrame, arrays: DataFrame, n: int, mode: str, dty
 
     def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:
-            return pd.DataFrame({c.split()[0]: [] for c in _output_schema(mode).split(", ")})
+            return pd.DataFrame({c.split()[0]: [] for c in _output_schema(mode, key_type).split(", ")})
         right = right.sort_values("c_id")
         c_ids = right["c_id"].to_numpy(np.int64)
         c_mat = np.asarray(np.stack(right["c_weights"].to_numpy()), dtype=dtype)
         q_mat = np.asarray(np.stack(left["weights"].to_numpy()), dtype=dtype)
         return _score_frame(
-            left["slug"].to_numpy(object), left["term_id"].to_numpy(np.int64), q_mat, c_ids, c_mat, n, mode
+            left["slug"].to_numpy(), left["term_id"].to_numpy(np.int64), q_mat, c_ids, c_mat, n, mode
         )
 
     partial = (
         q_rep.groupBy("qb", "cb")
         .cogroup(c_rep.groupBy("qb", "cb"))
-        .applyInPandas(run, _output_schema(mode))
+        .applyInPandas(run, _output_schema(mode, key_type))
     )
     if mode == ALL:
         return partial
