@@ -8,14 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 
 #: Texts are worked on in slices of about this many bytes, which bounds a task's memory.
 SLICE_BYTES = 2 << 20
-_SPACE = np.zeros(256, bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+SPACE = np.zeros(256, bool)
+SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _FACTOR = 0x9E3779B97F4A7C15
 _INVERSE = pow(_FACTOR, -1, 1 << 64)
 
@@ -39,7 +40,7 @@ def seeds(count: int, salt: int = 0) -> np.ndarray:
 
 _BYTE = seeds(256, salt=1)
 _BYTE[ord("A") : ord("Z") + 1] = _BYTE[ord("a") : ord("z") + 1]
-_BYTE[_SPACE] = 0
+_BYTE[SPACE] = 0
 _PLACE = seeds(16, salt=2)
 
 
@@ -63,21 +64,18 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
 
-class _Tables:
-    """Powers of the hash's factor, kept as long as the longest slice so far."""
+@lru_cache(maxsize=1)
+def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
+    return _powers(_FACTOR, size), _powers(_INVERSE, size)
 
-    up = _powers(_FACTOR, 1)
-    down = _powers(_INVERSE, 1)
 
-    @classmethod
-    def upto(cls, count: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(cls.up) < count:
-            size = max(count, SLICE_BYTES + (SLICE_BYTES >> 2))
-            cls.up, cls.down = _powers(_FACTOR, size), _powers(_INVERSE, size)
-        return cls.up[:count], cls.down
+def powers(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the hash's factor and of its inverse, `count` at least of the second."""
+    up, down = _power_tables(max(SLICE_BYTES, 1 << (count - 1).bit_length()))
+    return up[:count], down
 
 
-def slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(index of the first text, the bytes, each text's bounds in them); null texts are empty."""
     texts = texts.cast(pa.large_string()).fill_null("")
     if not len(texts):
@@ -87,7 +85,7 @@ def slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     raw = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
     low = 0
     while low < len(texts):
-        high = int(np.searchsorted(bounds, bounds[low] + SLICE_BYTES, "right")) - 1
+        high = int(np.searchsorted(bounds, bounds[low] + size, "right")) - 1
         high = min(max(high, low + 1), len(texts))
         yield low, raw[bounds[low] : bounds[high]], bounds[low : high + 1] - bounds[low]
         low = high
@@ -95,7 +93,7 @@ def slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
 
 def find_words(data: np.ndarray, bounds: np.ndarray) -> Words:
     """Words and their hashes in the texts that `bounds` cuts from `data`."""
-    inside = ~_SPACE[data]
+    inside = ~SPACE[data]
     opens = inside.copy()
     opens[1:] &= ~inside[:-1]
     edges = bounds[:-1][np.diff(bounds) > 0]
@@ -105,7 +103,7 @@ def find_words(data: np.ndarray, bounds: np.ndarray) -> Words:
     closes[:-1] &= ~inside[1:] | opens[1:]
     end = np.flatnonzero(closes) + 1
     if len(start):
-        up, down = _Tables.upto(len(data))
+        up, down = powers(len(data))
         hashes = mix(np.add.reduceat(_BYTE[data] * up, start) * down[start])
     else:
         hashes = np.zeros(0, np.uint64)
