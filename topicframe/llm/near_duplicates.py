@@ -7,8 +7,9 @@ probability above 0.9998, at similarity 0.8 above 0.99999.
 
 Within a table, documents that share a key are compared with the smallest of them, not with each
 other, so a group of thousands of copies costs one comparison for each. Keys whose documents are
-then still in several groups are compared across groups: in blocks, by a sketch that passes a
-similar pair with probability above 0.9999. Every link is confirmed on the full shingle sets.
+then still in several groups are compared across groups, if they share one of their rarest
+shingles: in blocks, by a sketch that passes a similar pair with probability above 0.9999. Every
+link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicframe.llm import words
@@ -172,17 +173,42 @@ def _across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield packed(pairs(held) if len(held) > 1 else [])
 
 
-def _split_keys(tables: DataFrame, groups: DataFrame, signatures: DataFrame) -> DataFrame:
-    """Candidate pairs `hub, id` under the keys whose documents are still in several groups."""
-    rows = tables.join(groups, tables.id == groups.node, "left").select(
-        "key", "id", F.coalesce("component", "id").alias("group")
+def _grouped(keyed: DataFrame, groups: DataFrame) -> DataFrame:
+    """Adds each document's `group` so far to rows `key, id`."""
+    return keyed.join(groups, keyed.id == groups.node, "left").select("key", "id", F.coalesce("component", "id").alias("group"))
+
+
+def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for low, data, bounds in words.slices(batch.column(1)):
+            found, first = words.shingles(words.find_words(data, bounds), size)
+            held = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(found.view(np.int64)))
+            yield pa.RecordBatch.from_arrays([batch.column(0).slice(low, len(held)), held], names=["id", "shingles"])
+
+
+def _rare_shingles(texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """`key, id` for each document's rarest shingles: as many as it can't miss in a similar one.
+
+    Similar documents share at least one of them. Documents that share no more than a common
+    passage don't, so they are never compared.
+    """
+    rows = texts.mapInArrow(lambda batches: _sets(batches, size), "id long, shingles array<long>").select(
+        "id", F.size("shingles").alias("n"), F.explode("shingles").alias("key")
     )
+    counts = rows.groupBy("key").agg(F.count("id").alias("seen"))
+    place = F.row_number().over(Window.partitionBy("id").orderBy("seen", "key"))
+    needed = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
+    return rows.join(counts, "key").withColumn("place", place).where((F.col("place") <= needed) & (F.col("seen") > 1)).select("key", "id")
+
+
+def _across_groups(rows: DataFrame, signatures: DataFrame) -> DataFrame:
+    """Candidate pairs `hub, id` of different groups that share a key, from rows `key, id, group`."""
     keys = (
         rows.groupBy("key")
         .agg(F.count("id").alias("n"), F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("members"),
              F.min("group").alias("low"), F.max("group").alias("high"))
-        .where("n > 2 AND low <> high")  # of two documents, each was compared with the other
-        .groupBy("n", "members")  # many tables put the same documents together
+        .where("low <> high")
+        .groupBy("n", "members")  # many keys put the same documents together
         .agg(F.min("key").alias("key"))
         .select("key", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
     )
@@ -233,7 +259,15 @@ def near_duplicates(
     pairs = tables.join(hubs.select("key", "hub"), "key").where("id <> hub").select("hub", "id").distinct()
     likely = stored(texts.join(pairs.select("id").union(pairs.select("hub")).distinct(), "id", "left_semi"), "likely")
     links = stored(confirmed(pairs, likely, size, percent), "links")
-    more = stored(confirmed(_split_keys(tables, components(links), firsts), likely, size, percent), "links")
+
+    so_far = components(links)
+    apart = _grouped(tables, so_far)
+    split = apart.groupBy("key").agg(F.count("id").alias("n"), F.min("group").alias("low"), F.max("group").alias("high"))
+    split = split.where("n > 2 AND low <> high")  # of two documents, each was compared with the other
+    doubtful = apart.join(split, "key", "left_semi").select("id").distinct()
+    rare = _rare_shingles(likely.join(doubtful, "id", "left_semi"), size, percent)
+    others = _across_groups(stored(_grouped(rare, so_far), "rare"), firsts)
+    more = stored(confirmed(others, likely, size, percent), "links")
 
     groups = components(links.union(more).union(copies))
     return signatures.join(groups, signatures.id == groups.node, "left").select(
