@@ -16,9 +16,9 @@ import pyarrow as pa
 from topicframe.llm import words
 
 #: Texts are matched with known pieces in slices of about this many bytes.
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
 #: Distinct pieces remembered between slices; beyond this the memory starts afresh.
-MAX_KNOWN = 2_000_000
+MAX_KNOWN = 1_500_000
 
 _BYTE = words.seeds(256, salt=6)
 #: First bytes of characters that include white space beyond ASCII.

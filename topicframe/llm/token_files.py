@@ -21,17 +21,17 @@ from pyspark.sql import functions as F
 
 from topicframe.llm.pieces import Encoder, PieceCodec
 
-#: Parquet writer settings: row groups of 32 MB, pages of 64 KB, newer encodings, dictionary first.
+#: Parquet writer settings: row groups of 16 MB, pages of 64 KB, newer encodings, dictionary first.
 LAYOUT = {
-    "parquet.block.size": 32 << 20,
+    "parquet.block.size": 16 << 20,
     "parquet.page.size": 64 << 10,
     "parquet.writer.version": "PARQUET_2_0",
     "parquet.enable.dictionary": "true",
     "compression": "zstd",
 }
 _FILE = "doc_id long, part int, place long, n_tokens long, ids array<int>"
-#: Characters encoded in one call.
-_JOINED = 50_000
+#: Characters joined into one text, and texts encoded in one call.
+_JOINED, _CALL = 20_000, 16
 
 
 def library_encoder(source: str) -> Encoder:
@@ -55,17 +55,19 @@ def library_encoder(source: str) -> Encoder:
 
     def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         joins = np.array([p[:1].isspace() and not p[-1:].isspace() for p in pieces], bool)
-        group, texts, width = np.empty(len(pieces), np.int64), [], _JOINED
+        texts, width = [], _JOINED
         order = np.concatenate([np.flatnonzero(joins), np.flatnonzero(~joins)])
         for i in order.tolist():
             if width >= _JOINED or not joins[i]:
                 texts.append([])
                 width = 0
             texts[-1].append(pieces[i])
-            group[i] = len(texts)
             width += len(pieces[i])
-        found = tokenizer.encode_batch_fast(["".join(t) for t in texts], add_special_tokens=False)
-        ids = np.concatenate([np.zeros(0, np.int64), *(np.array(e.ids, np.int64) for e in found)])
+        ids = [np.zeros(0, np.int32)]
+        for low in range(0, len(texts), _CALL):  # the library's results are many times their ids' size
+            found = tokenizer.encode_batch_fast(["".join(t) for t in texts[low : low + _CALL]], add_special_tokens=False)
+            ids += [np.array(e.ids, np.int32) for e in found]
+        ids = np.concatenate(ids)
         ends = np.cumsum([len(pieces[i].encode()) for i in order], dtype=np.int64)
         cuts = np.concatenate([[0], np.searchsorted(np.cumsum(size[ids]), ends) + 1])
         length = np.empty(len(pieces), np.int64)
