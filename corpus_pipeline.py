@@ -7,19 +7,19 @@ from pyspark.sql import functions as F
 
 from topicframe.llm import bpe, jobs, mixing, quality, toxicity
 from topicframe.llm.near_duplicates import near_duplicates
-from topicframe.llm.tables import documents, spread, stored
+from topicframe.llm.tables import documents, in_small_batches, stored
 
 
 def keep_sound_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that more likely than not are rated above the lowest grade."""
-    docs = spread(docs)
+    docs = in_small_batches(docs)
     model = quality.fit_quality(docs, jobs.ratings(spark, root))
     return docs.where(F.get(quality.reaches("text", model), F.lit(0)) >= 0.5)
 
 
 def drop_toxic_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that more likely than not are not toxic."""
-    docs = spread(docs)
+    docs = in_small_batches(docs)
     model = toxicity.fit_toxicity(docs, jobs.labels(spark, root))
     return docs.where(toxicity.toxicity("text", model) < 0.5)
 
@@ -29,6 +29,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
     Of rows that share an id, one stays. Documents with a null id have no group and stay.
     """
+    docs = in_small_batches(docs)
     groups = near_duplicates(docs)
     kept = docs.join(groups.where("id <> component_id").select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_anti")
     if groups.groupBy("id").count().where("count > 1").isEmpty():
@@ -51,7 +52,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def encode_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """`doc_id, ids, text`: each document's token ids, and the text that they decode to."""
     source = jobs.tokenizer_source()
-    return bpe.decode(bpe.encode(spread(docs), source), source).withColumnRenamed("id", "doc_id")
+    return bpe.decode(bpe.encode(in_small_batches(docs), source), source).withColumnRenamed("id", "doc_id")
 
 
 STAGES = [

@@ -7,9 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 from topicframe.plans.tables import spread, table_path, work_dir
 
 
+#: Rows of a batch of texts that a task hands to Python. Batches are held on both sides at once, so
+#: whole documents need far smaller ones than Spark's default of 10,000 rows.
+TEXT_ROWS = 2000
+_BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """`docs` in enough tasks for all cores, with the session's batches no larger than `TEXT_ROWS`."""
+    conf = docs.sparkSession.conf
+    if not 0 < int(conf.get(_BATCH)) <= TEXT_ROWS:
+        conf.set(_BATCH, str(TEXT_ROWS))
+    return spread(docs)
+
+
 def documents(spark: SparkSession, root: str, *columns: str) -> DataFrame:
     """The named columns of the `documents` table, in at least as many tasks as there are cores."""
-    return spread(spark.read.parquet(table_path(root, "documents")).select(*columns))
+    return in_small_batches(spark.read.parquet(table_path(root, "documents")).select(*columns))
 
 
 def stored(rows: DataFrame, name: str) -> DataFrame:

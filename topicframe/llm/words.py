@@ -77,7 +77,8 @@ def powers(count: int) -> tuple[np.ndarray, np.ndarray]:
 
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(index of the first text, the bytes, each text's bounds in them); null texts are empty."""
-    texts = texts.cast(pa.large_string()).fill_null("")
+    texts = texts.cast(pa.large_string())
+    texts = texts.fill_null("") if texts.null_count else texts
     if not len(texts):
         return
     _, offsets, data = texts.buffers()
