@@ -139,38 +139,53 @@ def confirmed(pairs: DataFrame, texts: DataFrame, size: int = WORDS, percent: in
     return rows.mapInArrow(lambda batches: _confirm(batches, size, percent), "a long, b long")
 
 
-def _across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of one key's documents from different groups whose sketches agree.
+def _across(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Links `a, b` between one key's documents of different groups, by their full sets.
 
-    Rows come sorted by key and pair of blocks; `side` tells the blocks of a pair apart.
+    Rows come sorted by key and pair of blocks; `side` tells the blocks of a pair apart. A link
+    joins its groups at once, so documents that are linked through others aren't compared.
     """
+    refuted: set[tuple[int, int]] = set()
 
-    def pairs(rows: list[tuple]) -> list[tuple[int, int]]:
+    def links(rows: list[tuple]) -> list[tuple[int, int]]:
         ids, groups, sides = (np.array([r[k] for r in rows]) for k in (0, 1, 2))
         sketches = np.frombuffer(b"".join(r[3] for r in rows), np.uint8).reshape(len(rows), SKETCH)
         out = []
         for i in range(len(rows) - 1):
             rest = slice(i + 1, None)
-            near = (groups[rest] != groups[i]) & ((sides[rest] != sides[i]) | (sides[i] == 2))
-            at = np.flatnonzero(near)
+            at = np.flatnonzero((groups[rest] != groups[i]) & ((sides[rest] != sides[i]) | (sides[i] == 2)))
             at = at[(sketches[i + 1 + at] == sketches[i]).sum(1) >= SKETCH_AGREE] + i + 1
-            out += [(min(ids[i], ids[j]), max(ids[i], ids[j])) for j in at]
+            own = rows[i][4]
+            for j in at.tolist():
+                pair = (int(min(ids[i], ids[j])), int(max(ids[i], ids[j])))
+                if groups[j] == groups[i] or pair in refuted:
+                    continue
+                other = rows[j][4]
+                both = int((own[np.minimum(np.searchsorted(own, other), len(own) - 1)] == other).sum())
+                if 100 * both >= percent * (len(own) + len(other) - both):
+                    out.append(pair)
+                    groups[groups == groups[j]] = groups[i]
+                else:
+                    refuted.add(pair)
+        if len(refuted) > 500_000:  # only saves comparing them again
+            refuted.clear()
         return out
 
     def packed(found: list[tuple[int, int]]) -> pa.RecordBatch:
-        found = list(dict.fromkeys(found))
-        return pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], ["hub", "id"])
+        return pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], ["a", "b"])
 
     held, key = [], None
     for batch in batches:
         found = []
-        for *at, doc, group, side, sketch in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+        flat = batch.column(7).flatten().to_numpy().view(np.uint64)
+        first = np.concatenate([[0], np.cumsum(pa.compute.list_value_length(batch.column(7)).to_numpy(), dtype=np.int64)])
+        for i, (*at, doc, group, side, sketch) in enumerate(zip(*(c.to_pylist() for c in batch.columns[:7]), strict=True)):
             if at != key:
-                found += pairs(held) if len(held) > 1 else []
+                found += links(held) if len(held) > 1 else []
                 held, key = [], at
-            held.append((doc, group, side, sketch))
+            held.append((doc, group, side, sketch, flat[first[i] : first[i + 1]]))
         yield packed(found)
-    yield packed(pairs(held) if len(held) > 1 else [])
+    yield packed(links(held) if len(held) > 1 else [])
 
 
 def _grouped(keyed: DataFrame, groups: DataFrame) -> DataFrame:
@@ -186,23 +201,24 @@ def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBat
             yield pa.RecordBatch.from_arrays([batch.column(0).slice(low, len(held)), held], names=["id", "shingles"])
 
 
-def _rare_shingles(texts: DataFrame, size: int, percent: int) -> DataFrame:
+def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
     """`key, id` for each document's rarest shingles: as many as it can't miss in a similar one.
 
     Similar documents share at least one of them. Documents that share no more than a common
     passage don't, so they are never compared.
     """
-    rows = texts.mapInArrow(lambda batches: _sets(batches, size), "id long, shingles array<long>").select(
-        "id", F.size("shingles").alias("n"), F.explode("shingles").alias("key")
-    )
+    rows = sets.select("id", F.size("shingles").alias("n"), F.explode("shingles").alias("key"))
     counts = rows.groupBy("key").agg(F.count("id").alias("seen"))
     place = F.row_number().over(Window.partitionBy("id").orderBy("seen", "key"))
     needed = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
     return rows.join(counts, "key").withColumn("place", place).where((F.col("place") <= needed) & (F.col("seen") > 1)).select("key", "id")
 
 
-def _across_groups(rows: DataFrame, signatures: DataFrame) -> DataFrame:
-    """Candidate pairs `hub, id` of different groups that share a key, from rows `key, id, group`."""
+def _across_groups(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links `a, b` between different groups that share a key, from rows `key, id, group`.
+
+    `sets` has `id, sketch, shingles` of all these documents.
+    """
     keys = (
         rows.groupBy("key")
         .agg(F.count("id").alias("n"), F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("members"),
@@ -223,12 +239,11 @@ def _across_groups(rows: DataFrame, signatures: DataFrame) -> DataFrame:
         F.when(F.col("own") == F.col("other"), 2).otherwise((F.col("own") > F.col("other")).cast("int")).alias("side"),
     )
     return (
-        blocks.join(signatures.select("id", "sketch"), "id")
-        .select("key", "x", "y", "id", "group", "side", "sketch")
+        blocks.join(sets, "id")
+        .select("key", "x", "y", "id", "group", "side", "sketch", "shingles")
         .repartition("key", "x", "y")
         .sortWithinPartitions("key", "x", "y")
-        .mapInArrow(_across, "hub long, id long")
-        .distinct()
+        .mapInArrow(lambda batches: _across(batches, percent), "a long, b long")
     )
 
 
@@ -265,9 +280,12 @@ def near_duplicates(
     split = apart.groupBy("key").agg(F.count("id").alias("n"), F.min("group").alias("low"), F.max("group").alias("high"))
     split = split.where("n > 2 AND low <> high")  # of two documents, each was compared with the other
     doubtful = apart.join(split, "key", "left_semi").select("id").distinct()
-    rare = _rare_shingles(likely.join(doubtful, "id", "left_semi"), size, percent)
-    others = _across_groups(stored(_grouped(rare, so_far), "rare"), firsts)
-    more = stored(confirmed(others, likely, size, percent), "links")
+    sets = likely.join(doubtful, "id", "left_semi").mapInArrow(
+        lambda batches: _sets(batches, size), "id long, shingles array<long>"
+    )
+    sets = stored(sets.join(firsts.select("id", "sketch"), "id").select("id", "sketch", "shingles").dropDuplicates(["id"]), "sets")
+    rare = stored(_grouped(_rare_shingles(sets, percent), so_far), "rare")
+    more = stored(_across_groups(rare, sets, percent), "links")
 
     groups = components(links.union(more).union(copies))
     return signatures.join(groups, signatures.id == groups.node, "left").select(
