@@ -123,7 +123,7 @@ def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
         return np.zeros(0, np.uint64), np.zeros(len(count) + 1, np.int64)
     out = np.zeros(total, np.uint64)
     left = np.repeat(words.first[1:], count) - np.arange(total)  # words from here to the text's end
-    for k in range(size):
+    for k in range(min(size, total)):
         part = words.hashes[k:] * _PLACE[k]
         part[left[: total - k] <= k] = 0
         out[: total - k] += part
