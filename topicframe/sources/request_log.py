@@ -44,13 +44,13 @@ def parse_request_lines(log: DataFrame, dedupe: bool = True) -> DataFrame:
     parts = matched.select(
         F.col("entry_id").cast("bigint"),
         F.col("shipped_at"),
-        F.to_timestamp(
-            F.concat(F.regexp_extract(line, REQUEST_LINE_PATTERN, 1), F.lit("+0000")), "yyyy-MM-dd'T'HH:mm:ss.SSSZ"
+        F.try_to_timestamp(
+            F.concat(F.regexp_extract(line, REQUEST_LINE_PATTERN, 1), F.lit("+0000")), F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSZ")
         ).alias("requested_at"),
         F.regexp_extract(line, REQUEST_LINE_PATTERN, 3).alias("method"),
         F.regexp_extract(line, REQUEST_LINE_PATTERN, 4).alias("uri"),
         F.regexp_extract(line, REQUEST_LINE_PATTERN, 5).alias("params"),
-    )
+    ).where(F.col("requested_at").isNotNull())  # an impossible date is no request line
     with_path = parts.withColumn("path", F.substring_index("uri", "?", 1))
     segs = _segments(F.col("path"))
     slug = F.when(

@@ -24,9 +24,8 @@ from topicframe.sources.posts import POSTS_SCHEMA, post_texts
 from topicframe.sources.request_log import lookup_requests, parse_request_lines
 
 REQUEST_LOG_SCHEMA = "entry_id long, shipped_at timestamp, host string, line string"
-# Copies of a log record share their shipping time; state for an entry_id is
-# kept this long in event time.
-DEDUP_DELAY = "2 days"
+# Keeps the seen record ids on disk, so their number isn't bounded by memory.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_landing(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -94,12 +93,12 @@ def answer_lookups_stream(
 
     ``answers`` is a static ``(slug, datum)`` table (for example every
     vocabulary term's answer, precomputed and stored); slugs missing from it
-    get an empty list. Re-shipped copies repeat the whole record, shipping
-    time included, so de-duplicating on ``entry_id`` under a watermark on
-    ``shipped_at`` drops them while keeping the state bounded.
+    get an empty list. A record may arrive at any delay, so every ``entry_id``
+    is remembered; the ids are kept in a state store on disk.
     """
     log = read_landing(spark, landing, REQUEST_LOG_SCHEMA, max_files_per_trigger)
-    unique = log.withWatermark("shipped_at", DEDUP_DELAY).dropDuplicatesWithinWatermark(["entry_id"])
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    unique = log.dropDuplicates(["entry_id"])
     requests = lookup_requests(parse_request_lines(unique, dedupe=False))
     joined = requests.join(answers.select("slug", "datum"), "slug", "left").select(
         "entry_id",
