@@ -34,6 +34,9 @@ SKETCH = 192
 SKETCH_AGREE = 120
 #: Documents compared with one text, or with each other, in one go.
 BLOCK = 1024
+#: Keys of a document that its rows carry, so that a pair isn't compared under each key it shares.
+#: A pair whose first shared key is further down is only compared more often.
+KEYS_CARRIED = 64
 
 _HASHES = 2 * PART_KEYS * PART_HASHES
 _SIGNATURE = "id long, n_shingles long, set_a long, set_b long, keys array<long>, sketch binary"
@@ -139,6 +142,55 @@ def confirmed(pairs: DataFrame, texts: DataFrame, size: int = WORDS, percent: in
     return rows.mapInArrow(lambda batches: _confirm(batches, size, percent), "a long, b long")
 
 
+def _promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows with a partner of similar sketch in another group, under the first key both share.
+
+    Rows `key, x, y, id, group, side, sketch, keys` come sorted by key and pair of blocks; `keys`
+    are the document's first keys, in an order common to all documents.
+    """
+
+    def chosen(key: int, rows: list[tuple]) -> list[int]:
+        groups, sides = (np.array([r[k] for r in rows]) for k in (1, 2))
+        sketches = np.frombuffer(b"".join(r[3] for r in rows), np.uint8).reshape(len(rows), SKETCH)
+        earlier = [r[4][: r[4].index(key)] if key in r[4] else r[4] for r in rows]
+        holders: dict[int, list[int]] = {}
+        for i, keys in enumerate(earlier):
+            for k in keys:
+                holders.setdefault(k, []).append(i)
+        shared = {k: np.array(at) for k, at in holders.items() if len(at) > 1}
+        near = np.zeros(len(rows), bool)
+        for i in range(len(rows) - 1):
+            open_ = (groups != groups[i]) & ((sides != sides[i]) | (sides[i] == 2))
+            open_[: i + 1] = False
+            for k in earlier[i]:
+                if k in shared:
+                    open_[shared[k]] = False
+            at = np.flatnonzero(open_ & ~near if near[i] else open_)
+            at = at[(sketches[at] == sketches[i]).sum(1) >= SKETCH_AGREE]
+            near[at] = True
+            near[i] |= len(at) > 0
+        return np.flatnonzero(near).tolist()
+
+    def packed(found: list[tuple]) -> pa.RecordBatch:
+        names = ["key", "x", "y", "id", "group", "side"]
+        kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.int32()]
+        return pa.RecordBatch.from_arrays([pa.array([f[c] for f in found], kind) for c, kind in enumerate(kinds)], names)
+
+    def ended(at: tuple | None, rows: list[tuple]) -> list[tuple]:
+        return [(*at, *rows[i][:3]) for i in chosen(at[0], rows)] if len(rows) > 1 else []
+
+    held, block = [], None
+    for batch in batches:
+        found = []
+        for *at, doc, group, side, sketch, keys in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            if at != block:
+                found += ended(block, held)
+                held, block = [], at
+            held.append((doc, group, side, sketch, keys))
+        yield packed(found)
+    yield packed(ended(block, held))
+
+
 def _across(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Links `a, b` between one key's documents of different groups, by their full sets.
 
@@ -217,7 +269,8 @@ def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
 def _across_groups(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links `a, b` between different groups that share a key, from rows `key, id, group`.
 
-    `sets` has `id, sketch, shingles` of all these documents.
+    `sets` has `id, sketch, shingles` of all these documents. The sketches are compared first, and
+    only documents that then have a likely partner are sent with their full sets.
     """
     keys = (
         rows.groupBy("key")
@@ -226,9 +279,12 @@ def _across_groups(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         .where("low <> high")
         .groupBy("n", "members")  # many keys put the same documents together
         .agg(F.min("key").alias("key"))
-        .select("key", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
+        .select("key", "n", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
     )
     dealt = rows.join(keys, "key").withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    # keys of one block first, the fullest of them leading: it settles the most pairs at once
+    order = F.struct("blocks", (-F.col("n")).alias("n"), "key")
+    carried = dealt.groupBy("id").agg(F.slice(F.sort_array(F.collect_list(order)).getField("key"), 1, KEYS_CARRIED).alias("keys"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     blocks = dealt.select("*", other.alias("other")).select(
         "key",
@@ -238,8 +294,17 @@ def _across_groups(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         "group",
         F.when(F.col("own") == F.col("other"), 2).otherwise((F.col("own") > F.col("other")).cast("int")).alias("side"),
     )
+    promising = (
+        blocks.join(carried, "id")
+        .join(sets.select("id", "sketch"), "id")
+        .select("key", "x", "y", "id", "group", "side", "sketch", "keys")
+        .repartition("key", "x", "y")
+        .sortWithinPartitions("key", "x", "y")
+        .mapInArrow(_promising, "key long, x int, y int, id long, group long, side int")
+    )
     return (
-        blocks.join(sets, "id")
+        stored(promising, "promising")
+        .join(sets, "id")
         .select("key", "x", "y", "id", "group", "side", "sketch", "shingles")
         .repartition("key", "x", "y")
         .sortWithinPartitions("key", "x", "y")
@@ -272,14 +337,16 @@ def near_duplicates(
     tables = stored(_tables(firsts), "tables")
     hubs = tables.groupBy("key").agg(F.min("id").alias("hub"), F.count("id").alias("n")).where("n > 1")
     pairs = tables.join(hubs.select("key", "hub"), "key").where("id <> hub").select("hub", "id").distinct()
-    likely = stored(texts.join(pairs.select("id").union(pairs.select("hub")).distinct(), "id", "left_semi"), "likely")
+    # As tables, the ids have a known size: Spark broadcasts them if they are few, and else shuffles.
+    paired = stored(pairs.select("id").union(pairs.select("hub")).distinct(), "paired")
+    likely = stored(texts.join(paired, "id", "left_semi"), "likely")
     links = stored(confirmed(pairs, likely, size, percent), "links")
 
     so_far = components(links)
     apart = _grouped(tables, so_far)
     split = apart.groupBy("key").agg(F.count("id").alias("n"), F.min("group").alias("low"), F.max("group").alias("high"))
     split = split.where("n > 2 AND low <> high")  # of two documents, each was compared with the other
-    doubtful = apart.join(split, "key", "left_semi").select("id").distinct()
+    doubtful = stored(apart.join(split, "key", "left_semi").select("id").distinct(), "doubtful")
     sets = likely.join(doubtful, "id", "left_semi").mapInArrow(
         lambda batches: _sets(batches, size), "id long, shingles array<long>"
     )
