@@ -61,7 +61,7 @@ def test_header_named_body_is_replaced(spark):
 
 def test_case_sensitive_names_and_trim(spark):
     df = spark.createDataFrame([(["K: a", "k: b", "K: 　c\r"],)], "l array<string>")
-    assert df.select(m.header_map("l")).first()[0] == {"K": "c", "k": "b"}
+    assert df.select(m.header_entries("l").alias("e")).select(m.header_map("e")).first()[0] == {"K": "c", "k": "b"}
 
 
 def test_path_segments(spark):

@@ -41,13 +41,8 @@ def header_lines(text: Column | str) -> Column:
     return F.filter(message_lines(text), lambda line: line.rlike(HEADER_LINE_PATTERN))
 
 
-def header_map(lines: Column | str) -> Column:
-    """``map<string,string>`` of header name to trimmed value; the last repeat of a name wins.
-
-    Entries are sorted by (name, position) and only the last of each run of
-    equal names is kept, which is O(n log n) in the number of lines and never
-    relies on a session-wide duplicate-key policy.
-    """
+def header_entries(lines: Column | str) -> Column:
+    """Each header line's name, position and trimmed value, sorted by name and position."""
     entries = F.transform(
         _col(lines),
         lambda line, i: F.struct(
@@ -56,7 +51,16 @@ def header_map(lines: Column | str) -> Column:
             trim_whitespace(_after_colon(line)).alias("value"),
         ),
     )
-    s = F.array_sort(entries)
+    return F.array_sort(entries)
+
+
+def header_map(entries: Column | str) -> Column:
+    """``map<string,string>`` of header name to trimmed value; the last repeat of a name wins.
+
+    ``entries`` is a column of ``header_entries``, made in a projection of its own: each entry is
+    compared with the next, so an expression in its place would be evaluated once per entry.
+    """
+    s = _col(entries)
     last = F.filter(
         s,
         lambda e, k: F.coalesce(F.get(s, k + 1).getField("name") != e.getField("name"), F.lit(True)),
@@ -80,6 +84,36 @@ def message_record(headers: Column | str, body: Column | str) -> Column:
     return F.to_json(F.map_concat(kept, F.create_map(F.lit("body"), _col(body))))
 
 
+_STORED_BODY_HEADER, _STORED_FILE = "header.body", "file.name"
+
+
+def stored_record(file_name: Column | str, headers: Column | str, body: Column | str) -> Column:
+    """The flat JSON object as it is stored: that of ``message_record`` and its file's name.
+
+    The added members have a dot in their names, which no header has: ``file.name``, and
+    ``header.body`` for a header named ``body``.
+    """
+    named = F.transform_keys(
+        _col(headers), lambda k, v: F.when(k == "body", F.lit(_STORED_BODY_HEADER)).otherwise(k)
+    )
+    return F.to_json(
+        F.map_concat(named, F.create_map(F.lit("body"), _col(body), F.lit(_STORED_FILE), _col(file_name)))
+    )
+
+
+def stored_members(record: Column | str) -> Column:
+    """All members of a stored record as ``map<string,string>``."""
+    return F.from_json(_col(record), "map<string,string>")
+
+
+def stored_parts(members: Column | str) -> list[Column]:
+    """``file_name, headers, body`` from the members of a stored record."""
+    m = _col(members)
+    headers = F.map_filter(m, lambda k, v: ~k.isin("body", _STORED_FILE))
+    headers = F.transform_keys(headers, lambda k, v: F.when(k == _STORED_BODY_HEADER, F.lit("body")).otherwise(k))
+    return [m[_STORED_FILE].alias("file_name"), headers.alias("headers"), m["body"].alias("body")]
+
+
 def group_name(path: Column | str) -> Column:
     """The folder holding a file: the path's second-to-last segment."""
     return F.try_element_at(F.split(_col(path), "/"), F.lit(-2))

@@ -9,19 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from topicframe.functions import messages as m
 from topicframe.functions.text import decode_lossy
 
-MESSAGE_JSON_SCHEMA = T.StructType(
-    [
-        T.StructField("file_name", T.StringType()),
-        T.StructField("headers", T.MapType(T.StringType(), T.StringType())),
-        T.StructField("body", T.StringType()),
-    ]
-)
-
 
 def lossy_texts(posts: DataFrame) -> DataFrame:
     """``(path, text)``: content decoded as ASCII, each byte >= 0x80 a U+FFFD."""
@@ -33,7 +24,8 @@ def header_lines(posts: DataFrame) -> DataFrame:
 
 
 def header_maps(posts: DataFrame) -> DataFrame:
-    return lossy_texts(posts).select("path", m.header_map(m.header_lines("text")).alias("headers"))
+    entries = lossy_texts(posts).select("path", m.header_entries(m.header_lines("text")).alias("entries"))
+    return entries.select("path", m.header_map("entries").alias("headers"))
 
 
 def message_bodies(posts: DataFrame) -> DataFrame:
@@ -47,9 +39,9 @@ def convert_messages(posts: DataFrame) -> DataFrame:
         "path",
         m.group_name("path").alias("group_name"),
         m.file_name("path").alias("file_name"),
-        m.header_map(m.header_lines("text")).alias("headers"),
+        m.header_entries(m.header_lines("text")).alias("entries"),
         m.message_body("text").alias("body"),
-    )
+    ).select("path", "group_name", "file_name", m.header_map("entries").alias("headers"), "body")
     return parsed.withColumn("record", m.message_record("headers", "body"))
 
 
@@ -60,5 +52,7 @@ def message_header_rows(messages: DataFrame) -> DataFrame:
 
 def read_messages_json(spark, path: str) -> DataFrame:
     """Read back message JSON lines written per group folder (``group_name=<g>``)."""
-    schema = T.StructType(MESSAGE_JSON_SCHEMA.fields + [T.StructField("group_name", T.StringType())])
-    return spark.read.schema(schema).json(path).select("group_name", "file_name", "headers", "body")
+    lines = spark.read.schema("value string, group_name string").text(path)
+    return lines.select("group_name", m.stored_members("value").alias("members")).select(
+        "group_name", *m.stored_parts("members")
+    )

@@ -137,11 +137,10 @@ def convert_messages(spark: SparkSession, root: str, out: str | None = None) ->
 
 
 def write_messages_json(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Write message JSON lines per group (twice, as a rerun would) and read them back."""
+    """Write message JSON lines per group, replacing earlier ones, and read them back."""
     out = out or work_dir(spark, "messages-json")
     messages = msg.convert_messages(Tables(spark, root).posts())
     file_sinks.write_messages_json(messages, out)
-    file_sinks.write_messages_json(messages, out)
     return msg.read_messages_json(spark, out)
 
 

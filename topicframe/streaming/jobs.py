@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from topicframe.functions.messages import message_record, stored_record
 from topicframe.functions.text import english_stopwords
 from topicframe.operators import features as feat
 from topicframe.operators import messages as msg
@@ -49,9 +50,9 @@ def convert_messages_stream(
 ) -> StreamingQuery:
     """Convert arriving message files into JSON lines per group folder, exactly once."""
     posts = read_landing(spark, landing, POSTS_SCHEMA, max_files_per_trigger)
-    out = msg.convert_messages(posts).select("group_name", "file_name", "headers", "body", "record")
+    out = msg.convert_messages(posts).select("group_name", stored_record("file_name", "headers", "body").alias("value"))
     return (
-        out.writeStream.format("json")
+        out.writeStream.format("text")
         .option("checkpointLocation", checkpoint)
         .partitionBy("group_name")
         .outputMode("append")
@@ -62,8 +63,7 @@ def convert_messages_stream(
 
 def read_converted(spark: SparkSession, sink: str) -> DataFrame:
     """Read the converted messages the stream has committed."""
-    schema = "file_name string, headers map<string,string>, body string, record string, group_name string"
-    return spark.read.schema(schema).json(sink).select("group_name", "file_name", "headers", "body", "record")
+    return msg.read_messages_json(spark, sink).withColumn("record", message_record("headers", "body"))
 
 
 def prepare_documents_stream(
