@@ -32,8 +32,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Largest weight matrix (bytes) that is collected and broadcast.
 DEFAULT_MAX_BROADCAST_BYTES = 256 * 1024 * 1024
-# Query rows scored per NumPy product inside a task.
+# Query rows scored per NumPy product inside a task, and the scores that one product may hold.
 QUERY_CHUNK = 512
+CHUNK_SCORES = 1 << 21
 # Rows per block on either side of the blocked strategy.
 BLOCK_ROWS = 2048
 
@@ -89,23 +90,22 @@ def select_top(
     return out
 
 
-def _score_frame(
+def _score_frames(
     q_slugs: np.ndarray, q_ids: np.ndarray, q_mat: np.ndarray, c_ids: np.ndarray, c_mat: np.ndarray, n: int,
     mode: str,
-) -> pd.DataFrame:
-    parts = []
-    for lo in range(0, len(q_ids), QUERY_CHUNK):
-        hi = min(lo + QUERY_CHUNK, len(q_ids))
+) -> Iterator[pd.DataFrame]:
+    """One frame for each chunk of queries, so a task never holds the scores of all its queries."""
+    step = max(1, min(QUERY_CHUNK, CHUNK_SCORES // max(len(c_ids), 1)))
+    for lo in range(0, len(q_ids), step):
+        hi = min(lo + step, len(q_ids))
         scores = q_mat[lo:hi] @ c_mat.T
         if mode == ALL:
-            parts.append(
-                pd.DataFrame(
-                    {
-                        "slug": np.repeat(q_slugs[lo:hi], len(c_ids)),
-                        "term_id": np.tile(c_ids, hi - lo).astype(np.int32),
-                        "score": scores.reshape(-1),
-                    }
-                )
+            yield pd.DataFrame(
+                {
+                    "slug": np.repeat(q_slugs[lo:hi], len(c_ids)),
+                    "term_id": np.tile(c_ids, hi - lo).astype(np.int32),
+                    "score": scores.reshape(-1),
+                }
             )
             continue
         picked = select_top(scores, c_ids, q_ids[lo:hi], n, mode)
@@ -116,21 +116,14 @@ def _score_frame(
             ids.append(sel_ids)
             vals.append(sel_scores)
             ranks.append(np.arange(1, m + 1, dtype=np.int32))
-        if slugs:
-            parts.append(
-                pd.DataFrame(
-                    {
-                        "slug": np.concatenate(slugs),
-                        "rank": np.concatenate(ranks),
-                        "term_id": np.concatenate(ids).astype(np.int32),
-                        "score": np.concatenate(vals),
-                    }
-                )
-            )
-    if not parts:
-        cols = ["slug", "term_id", "score"] if mode == ALL else ["slug", "rank", "term_id", "score"]
-        return pd.DataFrame({c: [] for c in cols})
-    return pd.concat(parts, ignore_index=True)
+        yield pd.DataFrame(
+            {
+                "slug": np.concatenate(slugs),
+                "rank": np.concatenate(ranks),
+                "term_id": np.concatenate(ids).astype(np.int32),
+                "score": np.concatenate(vals),
+            }
+        )
 
 
 def _output_schema(mode: str, key_type: str = "string") -> str:
@@ -185,7 +178,7 @@ def _score_broadcast(queries: DataFrame, arrays: DataFrame, n: int, mode: str, d
             known = c_ids[rows] == q_ids
             if not known.all():
                 batch, q_ids, rows = batch[known], q_ids[known], rows[known]
-            yield _score_frame(batch["slug"].to_numpy(), q_ids, c_mat[rows], c_ids, c_mat, n, mode)
+            yield from _score_frames(batch["slug"].to_numpy(), q_ids, c_mat[rows], c_ids, c_mat, n, mode)
 
     # The query rows are few bytes, so adaptive execution would pack them into
     # one task; each one yields up to V scores, so they are spread over every
@@ -218,9 +211,10 @@ def _score_blocked(queries: DataFrame, arrays: DataFrame, n: int, mode: str, dty
         c_ids = right["c_id"].to_numpy(np.int64)
         c_mat = np.asarray(np.stack(right["c_weights"].to_numpy()), dtype=dtype)
         q_mat = np.asarray(np.stack(left["weights"].to_numpy()), dtype=dtype)
-        return _score_frame(
+        frames = _score_frames(
             left["slug"].to_numpy(), left["term_id"].to_numpy(np.int64), q_mat, c_ids, c_mat, n, mode
         )
+        return pd.concat(frames, ignore_index=True)
 
     partial = (
         q_rep.groupBy("qb", "cb")

@@ -118,8 +118,7 @@ def related_terms_from_matrix(
 ) -> DataFrame:
     """``(slug, rank, token, score)`` read from a stored term-term table ``(i, j, score)``.
 
-    Each known slug selects its row ``i`` of the table (a filter that a table
-    clustered on ``i`` answers from few files), drops ``j = i`` and keeps the
+    Each known slug selects its row ``i`` of the table, drops ``j = i`` and keeps the
     n best by score, ties to the lower id. Every slug's group is at most V
     rows and the top-n filter runs per task before the shuffle.
     """

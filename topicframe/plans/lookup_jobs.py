@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from topicframe.operators import approx
 from topicframe.operators import related as rel
+from topicframe.operators.matrix import BLOCK_SIZE, term_term_matrix
 from topicframe.operators.skew import key_counts, lookup_join
-from topicframe.plans.tables import Tables, work_dir
+from topicframe.plans.matrix_jobs import populate_term_term
+from topicframe.plans.tables import Tables, derby_url, work_dir
+from topicframe.sinks.jdbc import write_matrix_jdbc, write_vocabulary_jdbc
 from topicframe.sources import jdbc as jdbc_source
 from topicframe.sources.request_log import lookup_requests, parse_request_lines
 from topicframe.sources.resources import stored_answers
@@ -55,16 +58,32 @@ def related_terms(spark: SparkSession, root: str) -> DataFrame:
 def related_terms_stored(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """Related terms answered from the stored term-term table instead of the weights.
 
-    The table is published first (clustered on ``i``, as training stores
-    it) and then read back, so lookups are row filters on a stored table.
+    The table is filled first, in partitions of a block of terms each. Lookups then read only the
+    partitions that hold a requested term.
     """
-    from topicframe.operators.matrix import term_term_matrix
-    from topicframe.sinks.files import layout_term_term
-
     t = Tables(spark, root)
     table = table or work_dir(spark, "term-term")
-    layout_term_term(term_term_matrix(t.term_topic()), table)
-    return rel.related_terms_from_matrix(_slugs(t), t.vocab(), spark.read.parquet(table))
+    populate_term_term(spark, t.term_topic(), table)
+    slugs, vocab = _slugs(t), t.vocab()
+    block = F.floor(F.col("term_id") / BLOCK_SIZE).cast("int").alias("block")
+    blocks = [r.block for r in rel.known_slugs(slugs, vocab).select(block).distinct().collect()]
+    return rel.related_terms_from_matrix(slugs, vocab, spark.read.parquet(table).where(F.col("block").isin(blocks)))
+
+
+def related_terms_jdbc_matrix(spark: SparkSession, root: str, url: str | None = None) -> DataFrame:
+    """Related terms answered from the relational store, reading only the requested terms' rows.
+
+    The store's vocabulary and term-term tables are filled first. The requested ids that reach the
+    driver are at most the vocabulary's.
+    """
+    t = Tables(spark, root)
+    url = url or derby_url("lookups")
+    write_vocabulary_jdbc(t.vocab(), url)
+    write_matrix_jdbc(term_term_matrix(t.term_topic()), url)
+    vocab = jdbc_source.normalise_columns(jdbc_source.read_table(spark, url, "vocabulary"))
+    slugs = _slugs(t)
+    ids = [r.term_id for r in rel.known_slugs(slugs, vocab).select("term_id").distinct().collect()]
+    return rel.related_terms_from_matrix(slugs, vocab, jdbc_source.read_term_rows(spark, url, ids))
 
 
 def related_response(spark: SparkSession, root: str) -> DataFrame:
@@ -391,6 +410,7 @@ REFERENCE_SQL: dict[str, str] = {
     "related_term_set": RELATED_TERM_SET_SQL,
     "related_terms": RELATED_TERMS_SQL,
     "related_terms_stored": RELATED_TERMS_SQL,
+    "related_terms_jdbc_matrix": RELATED_TERMS_SQL,
     "related_response": RELATED_RESPONSE_SQL,
     "not_found_response": NOT_FOUND_RESPONSE_SQL,
     "related_terms_all_vocabulary": RELATED_TERMS_ALL_VOCABULARY_SQL,

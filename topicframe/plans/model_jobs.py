@@ -65,23 +65,16 @@ def term_topic_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def save_topic_model(spark: SparkSession, root: str) -> DataFrame:
-    """Fit, save over an older model at the same path (twice), and read the saved model back."""
+    """Fit a model, save it over any older one at its path, and read the saved model back."""
     base = work_dir(spark, "model")
-    posts = Tables(spark, root).posts()
-    older = training.fit_topic_model(spark, posts, k=3, max_iter=2, out_dir=f"{base}/older-features")
-    file_sinks.save_topic_model(older.model, f"{base}/model")
-    trained = training.fit_topic_model(spark, posts, out_dir=f"{base}/features")
-    file_sinks.save_topic_model(trained.model, f"{base}/model")
+    trained = training.fit_topic_model(spark, Tables(spark, root).posts(), out_dir=f"{base}/features")
     file_sinks.save_topic_model(trained.model, f"{base}/model")
     return model_source.load_term_topic(spark, f"{base}/model")
 
 
 def load_topic_model(spark: SparkSession, root: str) -> DataFrame:
-    """Fit and save a model, then reload it and expose its term-topic weights."""
-    base = work_dir(spark, "model")
-    trained = training.fit_topic_model(spark, Tables(spark, root).posts(), out_dir=f"{base}/features")
-    file_sinks.save_topic_model(trained.model, f"{base}/model")
-    return model_source.load_term_topic(spark, f"{base}/model")
+    """The term-topic weights of a saved model."""
+    return save_topic_model(spark, root)
 
 
 def train(spark: SparkSession, root: str) -> DataFrame:
