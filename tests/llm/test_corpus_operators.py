@@ -148,6 +148,13 @@ def test_toxicity_learns_terms_and_sees_misspellings(spark):
     assert quoted[0][0] < quoted[1][0]
 
 
+def test_toxic_terms_are_found_behind_punctuation(spark):
+    lexicon = toxicity.Lexicon(["grobnak", "vilpert"], [2.0, 2.0])  # invented words that stand for abuse
+    texts = ["so,grobnak", "total-grobnak", "you/vilpert", "no—vilpert", "¡grobnak!", "(…vilpert)", "naïvegrobnak", "“grobnak”", "you “grobnak"]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", toxicity.matches("text", lexicon).alias("m")).collect()
+    assert [round(r.m, 6) for r in rows] == [2.0] * 6 + [0.0, 0.6, 2.0]
+
+
 def test_quality_orders_grades(spark):
     random.seed(6)
     marks = ["plain words here ", "some### marks%%% ", "@@@ $$$ %%% "]

@@ -129,26 +129,30 @@ class Lexicon:
                 ends.setdefault(node, k)
         return children, ends
 
-    def match(self, found: words.Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(which words match, their terms, the share of the term's weight that the spelling earns)."""
-        at, state = np.arange(len(found.start)), np.full(len(found.start), 2)
-        result = np.zeros(len(found.start), np.int64)
-        place = found.start.copy()
+    def match(self, found: words.Words, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Matches as arrays: their words, starts, terms, and the share of the term's weight they earn.
+
+        A match can start at every run of letters, so also behind punctuation inside a word.
+        """
+        first = np.flatnonzero(words.run_starts(words.in_letters(found.data), bounds))
+        word = np.searchsorted(found.start, first, "right") - 1
+        at, state, place = np.arange(len(first)), np.full(len(first), 2), first.copy()
+        result = np.zeros(len(first), np.int64)
         while len(at):
             state = self.table[state, self.classes[found.data[place]]]
             place = place + 1
-            over = place == found.end[at]
+            over = place == found.end[word[at]]
             result[at[over]] = state[over]
             alive = ~over & (state != _DEAD)
             at, state, place = at[alive], state[alive], place[alive]
         hits = np.flatnonzero(self.found[result] >= 0)
-        return hits, self.found[result[hits]], self.share[result[hits]]
+        return word[hits], first[hits], self.found[result[hits]], self.share[result[hits]]
 
 
-def _quoted(found: words.Words, word: int, low: int, high: int) -> bool:
-    """Whether the words `low:high` around `word` show a quotation."""
-    before = found.data[found.start[low] : found.start[word] + 1].tobytes().decode(errors="replace")
-    after = found.data[found.end[word] - 1 : found.end[high - 1]].tobytes().decode(errors="replace")
+def _quoted(found: words.Words, start: int, low: int, high: int) -> bool:
+    """Whether the words `low:high` around the match at `start` show a quotation."""
+    before = found.data[found.start[low] : start].tobytes().decode(errors="replace")
+    after = found.data[start : found.end[high - 1]].tobytes().decode(errors="replace")
     if any(m in before for m in MARKS) and any(m in after for m in MARKS):
         return True
     return not REPORTING.isdisjoint(w.strip(".,:;!?()").lower() for w in before.split())
@@ -160,10 +164,10 @@ def _weigh(texts: pa.Array, lexicon: Lexicon) -> Iterator[tuple[int, np.ndarray]
         found = words.find_words(data, bounds)
         owner = found.text_of_word()
         best: dict[tuple[int, int], float] = {}
-        for word, term, share in zip(*(x.tolist() for x in lexicon.match(found)), strict=True):
+        for word, start, term, share in zip(*(x.tolist() for x in lexicon.match(found, bounds)), strict=True):
             text = int(owner[word])
             first, last = max(found.first[text], word - WINDOW), min(found.first[text + 1], word + WINDOW + 1)
-            weight = lexicon.weights[term] * share * (QUOTED if _quoted(found, word, first, last) else 1.0)
+            weight = lexicon.weights[term] * share * (QUOTED if _quoted(found, start, first, last) else 1.0)
             best[text, term] = max(best.get((text, term), 0.0), weight)
         total = np.zeros(len(bounds) - 1)
         for (text, _), weight in best.items():

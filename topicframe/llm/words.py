@@ -92,13 +92,41 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, np.n
         low = high
 
 
-def find_words(data: np.ndarray, bounds: np.ndarray) -> Words:
-    """Words and their hashes in the texts that `bounds` cuts from `data`."""
-    inside = ~SPACE[data]
+def run_starts(inside: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Whether a run of bytes that are `inside` starts at each byte; no run goes on into the next text."""
     opens = inside.copy()
     opens[1:] &= ~inside[:-1]
     edges = bounds[:-1][np.diff(bounds) > 0]
     opens[edges] = inside[edges]
+    return opens
+
+
+@lru_cache(maxsize=1)
+def _letters() -> np.ndarray:
+    return np.char.isalpha(np.arange(0x110000, dtype=np.uint32).view("U1"))
+
+
+def in_letters(data: np.ndarray) -> np.ndarray:
+    """Whether each byte of UTF-8 text belongs to a letter of any script."""
+    letters = _letters()
+    inside = letters[:256][data] & (data < 0x80)
+    at = np.flatnonzero(data >= 0xC0)
+    lead = data[at]
+    size = 2 + (lead >= 0xE0) + (lead >= 0xF0)
+    point = lead.astype(np.int64) & (0x7F >> size)
+    for k in (1, 2, 3):
+        more = k < size
+        point[more] = point[more] << 6 | data[np.minimum(at[more] + k, len(data) - 1)] & 0x3F
+    letter = letters[np.minimum(point, len(letters) - 1)]
+    for k in range(4):
+        inside[np.minimum(at[letter & (k < size)] + k, len(data) - 1)] = True
+    return inside
+
+
+def find_words(data: np.ndarray, bounds: np.ndarray) -> Words:
+    """Words and their hashes in the texts that `bounds` cuts from `data`."""
+    inside = ~SPACE[data]
+    opens = run_starts(inside, bounds)
     start = np.flatnonzero(opens)
     closes = inside.copy()
     closes[:-1] &= ~inside[1:] | opens[1:]
