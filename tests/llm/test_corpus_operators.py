@@ -155,6 +155,18 @@ def test_toxic_terms_are_found_behind_punctuation(spark):
     assert [round(r.m, 6) for r in rows] == [2.0] * 6 + [0.0, 0.6, 2.0]
 
 
+def test_short_and_inflected_terms_are_found_misspelled(spark):
+    random.seed(5)  # invented words; `vrok` and `gromb` stand for abuse, and `gromel` is an ordinary word
+    word = lambda: "".join(random.choices("aeiulnst", k=6))
+    rows = [(i, " ".join([word() for _ in range(30)] + (["vrok", "gromb"] if i % 4 == 0 else ["gromel"])), int(i % 4 == 0)) for i in range(200)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
+    assert {"vrok", "gromb"} == set(model.lexicon.terms)
+    cases = {"vr0k": 1, "gr0mb": 1, "gr0mbers": 1, "vr*kish": 1, "Gromp.": 1, "gromel": 0, "gromelins": 0, "plain": 0}
+    found = spark.createDataFrame([(t,) for t in cases], "text string").select("text", toxicity.matches("text", model.lexicon).alias("m"))
+    assert {r.text: int(r.m > 0) for r in found.collect()} == cases
+
+
 def test_quality_orders_grades(spark):
     random.seed(6)
     marks = ["plain words here ", "some### marks%%% ", "@@@ $$$ %%% "]

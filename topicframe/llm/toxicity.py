@@ -2,6 +2,7 @@
 
 The lexicon's trie is intersected with a Levenshtein automaton of distance one. The product is one
 deterministic automaton over bytes, which all words of a partition run through at the same time.
+Ordinary words that are one edit from a term are told from misspellings by the labelled documents.
 Each match weighs as much as its term tells about the label, and less where the words around it
 show that it is quoted. A document's score follows from the sum of its matches.
 """
@@ -15,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType
 
 from topicframe.llm import words
 from topicframe.llm.samples import labelled_sample
@@ -24,12 +25,14 @@ from topicframe.llm.samples import labelled_sample
 MOST_LABELLED = 8000
 #: Terms in the lexicon, at most.
 MOST_TERMS = 300
-#: Shortest and longest stem that is learned, and the shortest term that may be misspelled.
-SHORTEST, LONGEST, SHORTEST_MISSPELLED = 4, 12, 6
+#: Shortest and longest stem that is learned.
+SHORTEST, LONGEST = 4, 12
 #: Toxic documents that a term must be found in: so many, and this share of them.
 LEAST_DOCUMENTS, LEAST_SHARE = 3, 0.025
 #: How unlikely a term's count must be by chance: the natural logarithm of the odds against it.
 LEAST_EVIDENCE = 8.0
+#: Logarithm of how much more often toxic documents must have a term, or a misspelling that others have too.
+LEAST_TELLS = 2.0
 #: Words on either side of a match that tell whether it is quoted.
 WINDOW = 5
 #: What a quoted, and what a misspelled match still weighs.
@@ -38,26 +41,27 @@ QUOTED, MISSPELLED = 0.3, 0.7
 REPORTING = frozenset({"said", "says", "wrote", "writes", "quote", "quoted", "called", "word", "term"})
 MARKS = ('"', "“", "”", "„", "«", "»")
 
-_DEAD, _EDGE = 0, 1
+_DEAD = 0
 
 
-def _steps(state: frozenset, byte: int, children: list[dict[int, int]]) -> frozenset:
-    """Places in the trie after one more byte; a place is (node, edits, whether it can start a stem)."""
-    out: dict[int, int] = {}
+def _reach(places: dict[int, int], node: int, edits: int, children: list[dict[int, int]]) -> None:
+    """Add a place in the trie, and those that follow if letters are left out."""
+    if edits <= 1 and places.get(node, 2) > edits:
+        places[node] = edits
+        for child in children[node].values():
+            _reach(places, child, edits + 1, children)
 
-    def reach(node: int, edits: int) -> None:
-        if edits <= 1 and out.get(node, 2) > edits:
-            out[node] = edits
-            for child in children[node].values():  # a letter left out
-                reach(child, edits + 1)
 
+def _steps(state: frozenset, byte: int | None, children: list[dict[int, int]]) -> frozenset:
+    """Places (node, edits) in the trie after one more byte; None is a byte that no place expects."""
+    out: dict[int, int] = {}
     for node, edits in state:
         if byte in children[node]:
-            reach(children[node][byte], edits)
+            _reach(out, children[node][byte], edits, children)
         if edits == 0:
-            reach(node, 1)  # a letter too many
+            _reach(out, node, 1, children)  # a letter too many
             for child in children[node].values():  # another letter
-                reach(child, 1)
+                _reach(out, child, 1, children)
     return frozenset(out.items())
 
 
@@ -65,11 +69,14 @@ def _steps(state: frozenset, byte: int, children: list[dict[int, int]]) -> froze
 class Lexicon:
     """Terms with weights, and the automaton that finds them.
 
-    A word matches a term that it starts with, or a longer term that it differs from in one byte.
+    A word matches a term that it starts with, or that its beginning differs from in one byte. The
+    second kind is a misspelling unless `ordinary` has its spelling: the letters up to the first
+    one after the term, in lower case.
     """
 
     terms: list[str]
     weights: list[float]
+    ordinary: frozenset[bytes] = frozenset()
 
     def __post_init__(self) -> None:
         spelled = [t.encode() for t in self.terms]
@@ -79,40 +86,26 @@ class Lexicon:
             self.classes[b] = k + 1
             if 0x61 <= b <= 0x7A:
                 self.classes[b - 32] = k + 1
-        marks = [b for b in range(0x21, 0x7F) if not chr(b).isalnum() and b not in known]
-        self.classes[marks] = len(known) + 1  # punctuation before or after a word
-        stems, stem_of = self._trie(spelled)
-        longer = [t if len(self.terms[k]) >= SHORTEST_MISSPELLED else b"" for k, t in enumerate(spelled)]
-        near, near_of = self._trie(longer)
-        start = (0, frozenset({(0, 0)} | {(c, 1) for c in near[0].values()}))
-        states, rows = {start: 2}, []
-        found: list[tuple[int, float]] = [(-1, 0.0), (-1, 0.0)]
+        children, term_of = self._trie(spelled)
+        places: dict[int, int] = {}
+        _reach(places, 0, 0, children)
+        start = frozenset(places.items())
+        states, rows = {start: 1}, [[_DEAD] * (len(known) + 1)]
+        found: list[tuple[int, float]] = [(-1, 0.0)]
         queue = [start]
-        for stem, places in queue:
-            done = stem_of.get(stem, -1) if stem >= 0 else -1
-            misspelled = next((near_of[n] for n, _ in sorted(places, key=lambda p: p[1]) if n in near_of), -1)
-            found.append((done, 1.0) if done >= 0 else (misspelled, MISSPELLED))
-            row = []
-            for byte in (None, *known):
-                if done >= 0:
-                    row.append(states[stem, places])  # a stem stays found
-                    continue
-                after = (stems[stem].get(byte, -1) if stem >= 0 else -1, _steps(places, byte, near))
-                if after == (-1, frozenset()):
-                    row.append(_DEAD)
-                    continue
-                if after not in states:
-                    states[after] = len(states) + 2
-                    queue.append(after)
-                row.append(states[after])
-            rows.append([*row, 2 if (stem, places) == start else -1])
+        for state in queue:
+            ends = min(((edits, term_of[node]) for node, edits in state if node in term_of), default=(0, -1))
+            found.append((ends[1], MISSPELLED if ends[0] else 1.0))
+            expected = {b for node, _ in state for b in children[node]}
+            after = {b: _steps(state, b, children) for b in (None, *expected)}
+            for places_after in after.values():
+                if places_after and places_after not in states:
+                    states[places_after] = len(states) + 1
+                    queue.append(places_after)
+            rows.append([states.get(after.get(b, after[None]), _DEAD) for b in (None, *known)])
         self.found = np.array([f[0] for f in found])
         self.share = np.array([f[1] for f in found])
-        edge = len(known) + 2
-        self.table = np.array([[_DEAD] * edge, [_EDGE] * edge, *rows], np.int64)
-        # punctuation ends a match, which then stands; anywhere else it ends the search
-        ends = np.arange(len(self.table))
-        self.table[:, -1] = np.where(self.table[:, -1] >= 0, self.table[:, -1], np.where(self.found >= 0, ends, _DEAD))
+        self.table = np.array(rows, np.int64)
 
     @staticmethod
     def _trie(spelled: list[bytes]) -> tuple[list[dict[int, int]], dict[int, int]]:
@@ -129,24 +122,32 @@ class Lexicon:
                 ends.setdefault(node, k)
         return children, ends
 
-    def match(self, found: words.Words, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Matches as arrays: their words, starts, terms, and the share of the term's weight they earn.
+    def match(self, found: words.Words, bounds: np.ndarray) -> list[tuple[int, int, int, float, bytes]]:
+        """Matches: their words, starts, terms, the share of the term's weight they earn, and spellings.
 
-        A match can start at every run of letters, so also behind punctuation inside a word.
+        A match can start at every run of letters, so also behind punctuation inside a word. It
+        ends with a letter, at the term itself or else as late as it can.
         """
-        first = np.flatnonzero(words.run_starts(words.in_letters(found.data), bounds))
+        inside = words.in_letters(found.data)
+        first = np.flatnonzero(words.run_starts(inside, bounds))
         word = np.searchsorted(found.start, first, "right") - 1
-        at, state, place = np.arange(len(first)), np.full(len(first), 2), first.copy()
-        result = np.zeros(len(first), np.int64)
+        at, state, place = np.arange(len(first)), np.full(len(first), 1), first.copy()
+        result, end = np.zeros(len(first), np.int64), first.copy()
         while len(at):
             state = self.table[state, self.classes[found.data[place]]]
+            ended = (self.found[state] >= 0) & inside[place]
             place = place + 1
-            over = place == found.end[word[at]]
-            result[at[over]] = state[over]
-            alive = ~over & (state != _DEAD)
+            result[at[ended]], end[at[ended]] = state[ended], place[ended]
+            alive = (state != _DEAD) & (place < found.end[word[at]]) & ~(ended & (self.share[state] == 1))
             at, state, place = at[alive], state[alive], place[alive]
-        hits = np.flatnonzero(self.found[result] >= 0)
-        return word[hits], first[hits], self.found[result[hits]], self.share[result[hits]]
+        hits = np.flatnonzero(result)
+        word, first, end, result = word[hits], first[hits], end[hits], result[hits]
+        more = np.minimum(end, len(inside) - 1)
+        end = end + (inside[more] & (end < found.end[word]))  # the first letter after the term
+        rows = zip(*(x.tolist() for x in (word, first, end, self.found[result], self.share[result])), strict=True)
+        text = found.data.tobytes()
+        spelled = ((w, low, term, share, text[low:high].lower()) for w, low, high, term, share in rows)
+        return [m for m in spelled if m[3] == 1 or m[4] not in self.ordinary]
 
 
 def _quoted(found: words.Words, start: int, low: int, high: int) -> bool:
@@ -164,7 +165,7 @@ def _weigh(texts: pa.Array, lexicon: Lexicon) -> Iterator[tuple[int, np.ndarray]
         found = words.find_words(data, bounds)
         owner = found.text_of_word()
         best: dict[tuple[int, int], float] = {}
-        for word, start, term, share in zip(*(x.tolist() for x in lexicon.match(found, bounds)), strict=True):
+        for word, start, term, share, _ in lexicon.match(found, bounds):
             text = int(owner[word])
             first, last = max(found.first[text], word - WINDOW), min(found.first[text + 1], word + WINDOW + 1)
             weight = lexicon.weights[term] * share * (QUOTED if _quoted(found, start, first, last) else 1.0)
@@ -175,6 +176,11 @@ def _weigh(texts: pa.Array, lexicon: Lexicon) -> Iterator[tuple[int, np.ndarray]
         yield low, total
 
 
+def _tells(bad_all: int, good_all: int) -> Column:
+    """Logarithm of how much more often toxic documents have something, from its counts `bad` and `good`."""
+    return F.log((F.col("bad") + 0.5) / (bad_all + 1.0)) - F.log((F.col("good") + 0.5) / (good_all + 1.0))
+
+
 def learn_terms(sample: DataFrame) -> tuple[list[str], list[float]]:
     """The stems that tell toxic documents from others, with weights, from rows `text, toxic`.
 
@@ -211,7 +217,7 @@ def learn_terms(sample: DataFrame) -> tuple[list[str], list[float]]:
     )
     sizes = dict(rows.groupBy("toxic").count().collect())
     bad_all, good_all = sizes.get(1, 0), sizes.get(0, 0)
-    tells = F.log((F.col("bad") + 0.5) / (bad_all + 1.0)) - F.log((F.col("good") + 0.5) / (good_all + 1.0))
+    tells = _tells(bad_all, good_all)
     both = (F.col("bad") + F.col("good")) / max(bad_all + good_all, 1)
     evidence = F.col("bad") * F.log(F.col("bad") / (both * bad_all)) + F.col("good") * F.log(
         F.greatest("good", F.lit(0.5)) / (both * max(good_all, 1))
@@ -219,7 +225,7 @@ def learn_terms(sample: DataFrame) -> tuple[list[str], list[float]]:
     top = (
         counts.where(F.col("bad") >= LEAST_SHARE * bad_all)
         .withColumn("tells", tells)
-        .where((F.col("tells") > 2) & (evidence > LEAST_EVIDENCE))
+        .where((F.col("tells") > LEAST_TELLS) & (evidence > LEAST_EVIDENCE))
         .orderBy(F.desc(F.col("tells") * F.sqrt("bad")), "stem")
         .limit(10 * MOST_TERMS)
         .collect()
@@ -242,6 +248,27 @@ def learn_terms(sample: DataFrame) -> tuple[list[str], list[float]]:
     return kept, [chosen[s] for s in kept]
 
 
+def ordinary_spellings(sample: DataFrame, lexicon: Lexicon) -> frozenset[bytes]:
+    """Spellings one edit from a term that documents which aren't toxic have about as often."""
+
+    @F.arrow_udf(ArrayType(BinaryType()))
+    def near(texts: pa.Array) -> pa.Array:
+        out: list[set[bytes]] = [set() for _ in range(len(texts))]
+        for low, data, bounds in words.slices(texts):
+            found = words.find_words(data, bounds)
+            owner = found.text_of_word()
+            for word, _, _, share, spelling in lexicon.match(found, bounds):
+                if share < 1:
+                    out[low + int(owner[word])].add(spelling)
+        return pa.array([sorted(s) for s in out], pa.list_(pa.binary()))
+
+    sizes = dict(sample.groupBy("toxic").count().collect())
+    counts = sample.select("toxic", F.explode(near("text")).alias("spelling")).groupBy("spelling")
+    counts = counts.agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
+    usual = counts.where((F.col("good") > 0) & (_tells(sizes.get(1, 0), sizes.get(0, 0)) <= LEAST_TELLS))
+    return frozenset(bytes(r.spelling) for r in usual.select("spelling").collect())
+
+
 @dataclass
 class ToxicityModel:
     """A lexicon, and the line that turns a document's matches into a score."""
@@ -289,6 +316,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED)
     """
     sample = labelled_sample(docs, labels.where("toxic IS NOT NULL").select("doc_id", "toxic"), most)
     lexicon = Lexicon(*learn_terms(sample))
+    lexicon.ordinary = ordinary_spellings(sample, lexicon)
     rows = sample.select("toxic", F.round(matches("text", lexicon), 1).alias("x"))
     seen = rows.groupBy("toxic", "x").count().collect()  # as many rows as there are sums of a few terms
     x, y, n = (np.array([r[k] for r in seen], float) for k in ("x", "toxic", "count"))
