@@ -167,6 +167,13 @@ def test_short_and_inflected_terms_are_found_misspelled(spark):
     assert {r.text: int(r.m > 0) for r in found.collect()} == cases
 
 
+def test_rare_toxic_terms_are_learned(spark):
+    random.seed(7)  # invented words; `grobnak` and, in 2 % of the toxic texts, `vilpert` stand for abuse
+    word = lambda: "".join(random.choices("aeiulnst", k=6))
+    rows = [(" ".join([*(word() for _ in range(12)), *["grobnak"] * (i % 5 == 0), *["vilpert"] * (i % 250 == 0)]), int(i % 5 == 0)) for i in range(2000)]
+    assert set(toxicity.learn_terms(spark.createDataFrame(rows, "text string, toxic int"))[0]) == {"grobnak", "vilpert"}
+
+
 def test_quality_orders_grades(spark):
     random.seed(6)
     marks = ["plain words here ", "some### marks%%% ", "@@@ $$$ %%% "]

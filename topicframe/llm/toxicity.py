@@ -9,6 +9,7 @@ show that it is quoted. A document's score follows from the sum of its matches.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,9 +28,10 @@ MOST_LABELLED = 8000
 MOST_TERMS = 300
 #: Shortest and longest stem that is learned.
 SHORTEST, LONGEST = 4, 12
-#: Toxic documents that a term must be found in: so many, and this share of them.
-LEAST_DOCUMENTS, LEAST_SHARE = 3, 0.025
-#: How unlikely a term's count must be by chance: the natural logarithm of the odds against it.
+#: Toxic documents that a term must be found in.
+LEAST_DOCUMENTS = 3
+#: How unlikely a term's count must be by chance: the natural logarithm of the odds against it, at
+#: least. Where more stems are tried, chance has more tries, and the odds must exceed their number.
 LEAST_EVIDENCE = 8.0
 #: Logarithm of how much more often toxic documents must have a term, or a misspelling that others have too.
 LEAST_TELLS = 2.0
@@ -213,8 +215,9 @@ def learn_terms(sample: DataFrame) -> tuple[list[str], list[float]]:
         rows.select("toxic", F.explode(stems).alias("stem"))
         .groupBy("stem")
         .agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
-        .where(F.col("bad") >= LEAST_DOCUMENTS)
+        .where(F.col("bad") + F.col("good") >= LEAST_DOCUMENTS)
     )
+    least_evidence = max(LEAST_EVIDENCE, math.log(max(counts.count(), 1)))
     sizes = dict(rows.groupBy("toxic").count().collect())
     bad_all, good_all = sizes.get(1, 0), sizes.get(0, 0)
     tells = _tells(bad_all, good_all)
@@ -223,9 +226,9 @@ def learn_terms(sample: DataFrame) -> tuple[list[str], list[float]]:
         F.greatest("good", F.lit(0.5)) / (both * max(good_all, 1))
     )
     top = (
-        counts.where(F.col("bad") >= LEAST_SHARE * bad_all)
+        counts.where(F.col("bad") >= LEAST_DOCUMENTS)
         .withColumn("tells", tells)
-        .where((F.col("tells") > LEAST_TELLS) & (evidence > LEAST_EVIDENCE))
+        .where((F.col("tells") > LEAST_TELLS) & (evidence > least_evidence))
         .orderBy(F.desc(F.col("tells") * F.sqrt("bad")), "stem")
         .limit(10 * MOST_TERMS)
         .collect()
