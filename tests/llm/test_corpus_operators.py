@@ -86,6 +86,15 @@ def test_near_duplicates_equal_comparing_all_pairs(spark, docs, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_pool_the_links_of_a_repeated_id(spark):
+    random.seed(3)
+    texts = [[str(random.random()) for _ in range(60)] for _ in range(5)]
+    rows = [(1, " ".join(t)) for t in texts[:4]] + [(1, " ".join(texts[0])), (1, None)]
+    rows += [(5 + i, " ".join([*t[:-1], "end"])) for i, t in enumerate(texts)]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.id, r.component_id) for r in found) == [(1, 1)] * 6 + [(5, 1), (6, 1), (7, 1), (8, 1), (9, 9)]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(200)] + [(500, 501), (7, 7)], "x long, y long")
     found = {r.node: r.component for r in components(links).collect()}

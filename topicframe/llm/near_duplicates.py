@@ -312,6 +312,24 @@ def _across_groups(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _keyed(texts: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The rows `id, text` with a key of its own for each text of a repeated id, and those `id, key`.
+
+    The keys follow the largest id, so the smallest member of a group is always an id. Without
+    repeated ids the rows stay as they are.
+    """
+    repeated = stored(texts.groupBy("id").count().where("count > 1").select("id"), "repeated")
+    if repeated.isEmpty():
+        return texts, None
+    top = texts.agg(F.max("id")).first()[0]
+    marked = texts.withColumn("mark", F.xxhash64("text"))
+    several = marked.join(repeated, "id", "left_semi").select("id", "mark").distinct()
+    numbered = several.rdd.zipWithIndex().map(lambda row: (*row[0], top + 1 + row[1]))
+    keys = stored(texts.sparkSession.createDataFrame(numbered, "id long, mark long, key long"), "keys")
+    rows = marked.join(keys, ["id", "mark"], "left").select(F.coalesce("key", "id").alias("id"), "text")
+    return rows, keys.select("id", "key")
+
+
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = WORDS, percent: int = PERCENT
 ) -> DataFrame:
@@ -326,6 +344,7 @@ def near_duplicates(
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).where(
         "id IS NOT NULL"
     )
+    texts, keys = _keyed(texts)
     signatures = stored(texts.mapInArrow(lambda batches: _signatures(batches, size), _SIGNATURE), "signatures")
 
     # Equal sets are one class, represented by its smallest id.
@@ -354,7 +373,13 @@ def near_duplicates(
     rare = stored(_grouped(_rare_shingles(sets, percent), so_far), "rare")
     more = stored(_across_groups(rare, sets, percent), "links")
 
-    groups = components(links.union(more).union(copies))
-    return signatures.join(groups, signatures.id == groups.node, "left").select(
+    links = links.union(more).union(copies)
+    groups = components(links if keys is None else links.union(keys))
+    found = signatures.join(groups, signatures.id == groups.node, "left").select(
         "id", "n_shingles", F.coalesce("component", "id").alias("component_id")
     )
+    if keys is None:
+        return found
+    return found.join(keys.select(F.col("id").alias("own"), F.col("key").alias("id")), "id", "left").select(
+        F.coalesce("own", "id").alias("id"), "n_shingles", "component_id"
+    )
