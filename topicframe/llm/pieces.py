@@ -16,11 +16,10 @@ import pyarrow as pa
 from topicframe.llm import words
 
 #: Texts are matched with known pieces in slices of about this many bytes.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 #: Distinct pieces remembered between slices; beyond this the memory starts afresh.
 MAX_KNOWN = 1_500_000
 
-_BYTE = words.seeds(256, salt=6)
 #: First bytes of characters that include white space beyond ASCII.
 _WIDE = np.isin(np.arange(256), (0xC2, 0xE1, 0xE2, 0xE3))
 
@@ -74,16 +73,9 @@ class PieceCodec:
         starts = piece_starts(data, bounds)
         if not len(starts):
             return np.zeros(0, np.int32), np.zeros(len(bounds), np.int64)
-        hashes = np.empty(len(starts), np.uint64)
-        low = 0
-        while low < len(starts):  # the powers' table stays as short as a small slice
-            high = max(int(np.searchsorted(starts, starts[low] + words.SLICE_BYTES)), low + 1)
-            end = starts[high] if high < len(starts) else len(data)
-            up, down = words.powers(int(end - starts[low]))
-            at = starts[low:high] - starts[low]
-            hashes[low:high] = np.add.reduceat(_BYTE[data[starts[low] : end]] * up, at) * down[at]
-            low = high
-        distinct, sample, which = np.unique(words.mix(hashes), return_index=True, return_inverse=True)
+        ends = np.append(starts[1:], len(data))
+        hashes = words.run_hashes(data, starts, ends)
+        distinct, sample, which = np.unique(hashes, return_index=True, return_inverse=True)
         if len(self._hashes) > MAX_KNOWN:
             self._forget()
         at = np.searchsorted(self._hashes, distinct)
@@ -91,7 +83,6 @@ class PieceCodec:
         inside = at < len(self._hashes)
         known[inside] = self._hashes[at[inside]] == distinct[inside]
         if not known.all():
-            ends = np.append(starts[1:], len(data))
             raw = data.tobytes()
             new = sample[~known]
             self._learn([raw[a:b].decode() for a, b in zip(starts[new], ends[new])], distinct[~known])

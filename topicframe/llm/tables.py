@@ -7,17 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from topicframe.plans.tables import spread, table_path, work_dir
 
 
-#: Rows of a batch of texts that a task hands to Python. Batches are held on both sides at once, so
-#: whole documents need far smaller ones than Spark's default of 10,000 rows.
-TEXT_ROWS = 2000
+#: Rows and bytes of a batch of texts that a task hands to Python, at most. Batches are held on both
+#: sides at once, so whole documents need far smaller ones than Spark's defaults. One text may be larger.
+TEXT_ROWS, TEXT_BYTES = 2000, 4 << 20
 _BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def in_small_batches(docs: DataFrame) -> DataFrame:
-    """`docs` in enough tasks for all cores, with the session's batches no larger than `TEXT_ROWS`."""
+    """`docs` in enough tasks for all cores, with the session's batches no larger than the bounds above."""
     conf = docs.sparkSession.conf
     if not 0 < int(conf.get(_BATCH)) <= TEXT_ROWS:
         conf.set(_BATCH, str(TEXT_ROWS))
+    if not 0 < int(conf.get(_BATCH_BYTES)) <= TEXT_BYTES:
+        conf.set(_BATCH_BYTES, str(TEXT_BYTES))
     return spread(docs)
 
 

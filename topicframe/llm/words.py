@@ -1,7 +1,9 @@
 """Words and word shingles of many texts at once, as NumPy arrays over an Arrow string column.
 
 A word is a run of bytes other than space and the control characters tab to carriage return.
-Hashes are 64 bits wide, fold A-Z to a-z, and depend on nothing but the words themselves.
+Hashes are 64 bits wide and depend on nothing but the words themselves. A word's blocks of eight
+bytes are each scrambled with their place in it before they are added, so no rearrangement of
+letters keeps the sum.
 """
 
 from __future__ import annotations
@@ -18,7 +20,10 @@ SLICE_BYTES = 2 << 20
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _FACTOR = 0x9E3779B97F4A7C15
-_INVERSE = pow(_FACTOR, -1, 1 << 64)
+_FOLDED = np.arange(256, dtype=np.uint8)
+_FOLDED[ord("A") : ord("Z") + 1] += ord("a") - ord("A")
+#: Keeps the first 0 to 8 bytes of a block.
+_HEAD = np.array([(1 << 8 * k) - 1 for k in range(9)], np.uint64)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -38,16 +43,25 @@ def seeds(count: int, salt: int = 0) -> np.ndarray:
     return mix(np.arange(1, count + 1, dtype=np.uint64) * np.uint64(_FACTOR) + start) | np.uint64(1)
 
 
-_BYTE = seeds(256, salt=1)
-_BYTE[ord("A") : ord("Z") + 1] = _BYTE[ord("a") : ord("z") + 1]
-_BYTE[SPACE] = 0
 _PLACE = seeds(16, salt=2)
 
 
-def _powers(base: int, count: int) -> np.ndarray:
-    out = np.full(count, base, np.uint64)
-    out[:1] = 1
-    return np.multiply.accumulate(out)
+def run_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hashes of the runs `data[start[i]:end[i]]`; none is empty."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    blocks = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))  # the eight bytes from each place on
+    size = end - start
+    total = mix((blocks[start] & _HEAD[np.minimum(size, 8)]) + np.uint64(_FACTOR))
+    wide = np.flatnonzero(size > 8)
+    if len(wide):
+        more = (size[wide] - 1) >> 3
+        first = np.cumsum(more) - more
+        place = np.arange(1, int(more.sum()) + 1) - np.repeat(first, more)
+        at = np.repeat(start[wide], more) + 8 * place
+        part = blocks[at] & _HEAD[np.minimum(np.repeat(end[wide], more) - at, 8)]
+        part += mix((place + 1).astype(np.uint64) * np.uint64(_FACTOR))
+        total[wide] += np.add.reduceat(mix(part), first)
+    return mix(total + size.astype(np.uint64) * np.uint64(_FACTOR))
 
 
 @dataclass
@@ -64,17 +78,6 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
 
-@lru_cache(maxsize=1)
-def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
-    return _powers(_FACTOR, size), _powers(_INVERSE, size)
-
-
-def powers(count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash's factor and of its inverse, `count` at least of the second."""
-    up, down = _power_tables(max(SLICE_BYTES, 1 << (count - 1).bit_length()))
-    return up[:count], down
-
-
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(index of the first text, the bytes, each text's bounds in them); null texts are empty."""
     texts = texts.cast(pa.large_string())
@@ -123,19 +126,18 @@ def in_letters(data: np.ndarray) -> np.ndarray:
     return inside
 
 
-def find_words(data: np.ndarray, bounds: np.ndarray) -> Words:
-    """Words and their hashes in the texts that `bounds` cuts from `data`."""
+def find_words(data: np.ndarray, bounds: np.ndarray, fold: bool = True) -> Words:
+    """Words and their hashes in the texts that `bounds` cuts from `data`.
+
+    With `fold`, words that differ only in the case of A-Z have equal hashes.
+    """
     inside = ~SPACE[data]
     opens = run_starts(inside, bounds)
     start = np.flatnonzero(opens)
     closes = inside.copy()
     closes[:-1] &= ~inside[1:] | opens[1:]
     end = np.flatnonzero(closes) + 1
-    if len(start):
-        up, down = powers(len(data))
-        hashes = mix(np.add.reduceat(_BYTE[data] * up, start) * down[start])
-    else:
-        hashes = np.zeros(0, np.uint64)
+    hashes = run_hashes(_FOLDED[data] if fold else data, start, end)
     return Words(data, np.searchsorted(start, bounds), start, end, hashes)
 
 
