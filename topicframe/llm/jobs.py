@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from topicframe.llm import bpe, mixing, neighbours, quality, toxicity, url_filter
 from topicframe.llm import near_duplicates as near
+from topicframe.llm.repeats import remove_repeats
 from topicframe.llm.tables import documents, spread, table_path
 from topicframe.llm.token_files import token_index, write_tokens
+from topicframe.llm.whitening import whiten
 from topicframe.plans.tables import work_dir
 
 #: The tokenizer file, in the folder that the environment variable TOKENIZER_DIR names.
@@ -99,3 +101,20 @@ def judged_pages(spark: SparkSession, root: str) -> DataFrame:
     """Every page's host, path and verdict."""
     pages = spread(spark.read.parquet(table_path(root, "pages")).select("page_id", "url"))
     return url_filter.judge_urls(pages).withColumnRenamed("id", "page_id")
+
+
+def unrepeated_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the passages of 50 words and more that an earlier one has, as a checksum."""
+    rows = remove_repeats(documents(spark, root, "doc_id", "text"))
+    kept = F.sha2(F.col("text").cast("binary"), 256)
+    return rows.select(F.col("id").alias("doc_id"), "n_words", "n_removed", kept.alias("kept_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding on the four axes of greatest variance, each brought to variance 1.
+
+    `deviation` is null where it has outgrown 64 bits.
+    """
+    vectors = spark.read.parquet(table_path(root, "embeddings"))
+    rows = whiten(vectors).withColumn("deviation", F.col("deviation").try_cast("long"))
+    return rows.withColumnRenamed("id", "vec_id")
