@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from topicframe.llm import words
 from topicframe.llm.pieces import PieceCodec, gather
+from topicframe.llm.tables import sparing
 
 #: The words that byte-level BPE merges within.
 SPLIT = regex.compile(
@@ -198,7 +199,7 @@ def encode(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: s
                 low += len(ids)
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    return rows.mapInArrow(run, "id long, ids array<int>")
+    return rows.mapInArrow(sparing(run), "id long, ids array<int>")
 
 
 def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
@@ -213,4 +214,4 @@ def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), text], names=["id", "ids", "text"])
                 low += len(text)
 
-    return encoded.select("id", "ids").mapInArrow(run, "id long, ids array<int>, text string")
+    return encoded.select("id", "ids").mapInArrow(sparing(run), "id long, ids array<int>, text string")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from topicframe.llm import words
 from topicframe.llm.components import components
-from topicframe.llm.tables import stored
+from topicframe.llm.tables import sparing, stored
 
 WORDS = 5
 #: A link needs this many hundredths of the union in common.
@@ -139,7 +139,7 @@ def confirmed(pairs: DataFrame, texts: DataFrame, size: int = WORDS, percent: in
         .sortWithinPartitions("hub", "block", F.col("id") != F.col("hub"))
         .select("id", "hub", "text")
     )
-    return rows.mapInArrow(lambda batches: _confirm(batches, size, percent), "a long, b long")
+    return rows.mapInArrow(sparing(lambda batches: _confirm(batches, size, percent)), "a long, b long")
 
 
 def _promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -300,7 +300,7 @@ def _across_groups(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         .select("key", "x", "y", "id", "group", "side", "sketch", "keys")
         .repartition("key", "x", "y")
         .sortWithinPartitions("key", "x", "y")
-        .mapInArrow(_promising, "key long, x int, y int, id long, group long, side int")
+        .mapInArrow(sparing(_promising), "key long, x int, y int, id long, group long, side int")
     )
     return (
         stored(promising, "promising")
@@ -308,7 +308,7 @@ def _across_groups(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         .select("key", "x", "y", "id", "group", "side", "sketch", "shingles")
         .repartition("key", "x", "y")
         .sortWithinPartitions("key", "x", "y")
-        .mapInArrow(lambda batches: _across(batches, percent), "a long, b long")
+        .mapInArrow(sparing(lambda batches: _across(batches, percent)), "a long, b long")
     )
 
 
@@ -345,7 +345,7 @@ def near_duplicates(
         "id IS NOT NULL"
     )
     texts, keys = _keyed(texts)
-    signatures = stored(texts.mapInArrow(lambda batches: _signatures(batches, size), _SIGNATURE), "signatures")
+    signatures = stored(texts.mapInArrow(sparing(lambda batches: _signatures(batches, size)), _SIGNATURE), "signatures")
 
     # Equal sets are one class, represented by its smallest id.
     same = ["n_shingles", "set_a", "set_b"]
@@ -367,7 +367,7 @@ def near_duplicates(
     split = split.where("n > 2 AND low <> high")  # of two documents, each was compared with the other
     doubtful = stored(apart.join(split, "key", "left_semi").select("id").distinct(), "doubtful")
     sets = likely.join(doubtful, "id", "left_semi").mapInArrow(
-        lambda batches: _sets(batches, size), "id long, shingles array<long>"
+        sparing(lambda batches: _sets(batches, size)), "id long, shingles array<long>"
     )
     sets = stored(sets.join(firsts.select("id", "sketch"), "id").select("id", "sketch", "shingles").dropDuplicates(["id"]), "sets")
     rare = stored(_grouped(_rare_shingles(sets, percent), so_far), "rare")

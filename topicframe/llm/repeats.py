@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from topicframe.llm import words
 from topicframe.llm.pieces import gather
-from topicframe.llm.tables import stored
+from topicframe.llm.tables import sparing, stored
 
 #: Words of the shortest passage that is removed.
 SPAN = 50
@@ -183,7 +183,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     texts = texts.withColumn("mark", F.xxhash64("text"))  # tells the texts of a repeated id apart
     known = texts.where("id IS NOT NULL").select("id", "mark", "text")
     probes = known.mapInArrow(
-        lambda batches: _probes(batches, block), "id long, mark long, key long, start int, stop int, anchor boolean"
+        sparing(lambda batches: _probes(batches, block)), "id long, mark long, key long, start int, stop int, anchor boolean"
     )
     probes = stored(probes, "probes")
     index = probes.where("anchor").groupBy("key").agg(F.min("id").alias("least"), F.max("id").alias("most"))
@@ -191,8 +191,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     places = F.collect_list(F.struct("start", "stop")).alias("places")
     near = stored(hits.groupBy("id", "mark").agg(places), "hits")
     windows = known.join(near, ["id", "mark"]).select("id", "mark", "text", "places").mapInArrow(
-        lambda batches: _windows(batches, span, block), "id long, mark long, key long, start int, hashes array<long>"
+        sparing(lambda batches: _windows(batches, span, block)), "id long, mark long, key long, start int, hashes array<long>"
     )
     repeated = stored(_repeated(stored(windows, "stretches")).groupBy("id", "mark").agg(places), "repeated")
     rows = texts.join(repeated, ["id", "mark"], "left").select("id", "text", "places")
-    return rows.mapInArrow(lambda batches: _cut(batches, span), "id long, n_words long, n_removed long, text string")
+    return rows.mapInArrow(sparing(lambda batches: _cut(batches, span)), "id long, n_words long, n_removed long, text string")

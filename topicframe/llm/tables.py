@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from topicframe.plans.tables import spread, table_path, work_dir
@@ -19,7 +23,6 @@ def in_small_batches(docs: DataFrame) -> DataFrame:
     conf = docs.sparkSession.conf
     if not 0 < int(conf.get(_BATCH)) <= TEXT_ROWS:
         conf.set(_BATCH, str(TEXT_ROWS))
-    if not 0 < int(conf.get(_BATCH_BYTES)) <= TEXT_BYTES:
         conf.set(_BATCH_BYTES, str(TEXT_BYTES))
     return spread(docs)
 
@@ -38,3 +41,20 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     path = work_dir(rows.sparkSession, name)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def sparing(task: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable:
+    """`task`, followed by handing free memory back to the system.
+
+    Python workers outlive their tasks, and would otherwise hold on to the largest amount that any
+    of them needed.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # of the GNU C library only
+        if trim:
+            trim(0)
+
+    return run
