@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from topicframe.operators.related import stored_response
 from topicframe.sources.resources import served_topic_tree, stop_list, stored_answers, topic_tree_rows
 
 TREE = '{"name": "flash", "children": [{"name": "a", "children": [{"name": "a", "size": 0.5}, {"name": "b", "size": null}]}]}'
@@ -19,7 +20,7 @@ def _resources(spark):
             ("stopwords/extra.json", '{"stopwords": ["x"], "note": "extra key"}'),
             ("topics/current.json", TREE),
             ("topics/broken.json", '{"name": "x", "children": [{"name"'),
-            ("answers/delorean.json", '{"slug": "delorean", "datum": ["time"]}'),
+            ("answers/gadget.json", '{"slug": "gadget", "datum": ["time"]}'),
         ],
         "path string, body string",
     )
@@ -44,5 +45,30 @@ def test_topic_tree_rows_and_served_tree(spark):
     assert served.name == "flash" and served.children[0].children[1].size is None
 
 
+def test_text_that_is_no_tree_gives_one_row_of_nulls(spark):
+    # Made-up trees that a lenient reader would accept in part.
+    bad = [
+        TREE + " more", TREE + TREE, '{"name":"x","children":[{"name":"t","children":"y"}]}', '{"name":"x","children":[["t"]]}',
+        '{"name":"x","children":[{"name":"t","children":[{"name":"w","size":"big"}]}]}', '{"name":7,"children":[]}', '{"name":"x"}',
+        '{"name":"x","name":"y","children":[]}', "null", "", None,
+    ]
+    res = spark.createDataFrame([(f"topics/{i}.json", b) for i, b in enumerate(bad)], "path string, body string")
+    rows = topic_tree_rows(res).collect()
+    assert len(rows) == len(bad) and all(set(tuple(r)[1:]) == {None} for r in rows)
+    assert tuple(served_topic_tree(res, "topics/0.json").first()) == (None, None)
+
+
+def test_stored_answers_must_be_whole_and_well_typed(spark):
+    bodies = {  # made-up answers
+        "good": '{"slug": "Good", "datum": ["x"], "note": 1}\n', "none": '{"slug": "none", "datum": []}', "junk": '{"slug": "junk", "datum": ["x"]} junk',
+        "number": '{"slug": 5, "datum": ["x"]}', "mixed": '{"slug": "mixed", "datum": ["x", 1]}', "lacks": '{"slug": "lacks"}',
+    }
+    answers = spark.createDataFrame(list(bodies.items()), "word string, body string")
+    slugs = spark.createDataFrame([(w,) for w in [*bodies, "other"]], "slug string")
+    found = {r.slug: (r.response_slug, r.datum) for r in stored_response(slugs, answers).collect()}
+    assert found.pop("other") == ("other", ["'other' is not present in the text corpus"])
+    assert found == {w: (None, None) for w in bodies} | {"good": ("Good", ["x"]), "none": ("none", [])}
+
+
 def test_stored_answers(spark):
-    assert [tuple(r) for r in stored_answers(_resources(spark)).select("word").collect()] == [("delorean",)]
+    assert [tuple(r) for r in stored_answers(_resources(spark)).select("word").collect()] == [("gadget",)]

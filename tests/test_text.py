@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from topicframe.functions import text as tx
 
 
@@ -75,3 +77,23 @@ def test_in_row_counts(spark):
     rows = s.select(tx.run_counts("s", tx.run_starts("s")).alias("c")).collect()
     assert [(x.token, x.tf) for x in rows[0].c] == [("a", 1), ("b", 3), ("c", 1)]
     assert rows[1].c == [] and rows[2].c == []
+
+
+def test_long_runs_take_linear_time_and_patterns_keep_their_meaning(spark):
+    import random
+    import re
+    import time
+
+    from topicframe.functions.messages import trim_whitespace
+
+    random.seed(1)
+    parts = ["\n", "\r", "\n\n", "Ab: x", "aB: y", "A-b.c:", "AB", " ", "\t", "w", ":", "X1: "]
+    texts = ["".join(random.choices(parts, k=random.randint(0, 25))) for _ in range(3000)]
+    rows = spark.createDataFrame([(t,) for t in texts], "v string").select("v", tx.strip_headers("v").alias("s"), trim_whitespace("v").alias("t"))
+    for r in rows.collect():
+        assert r.s == re.sub(r"[\r\n]*[A-Z]+[-.\w]+:[^\r\n]*[\r\n]+", "", r.v)
+        assert r.t == r.v.strip()
+    start = time.time()
+    assert _one(spark, "a" + "\n" * 1_000_000 + "b", lambda c: F.length(tx.strip_headers(c))) == 1_000_002
+    assert _one(spark, "a" + " " * 1_000_000 + "b ", lambda c: F.length(trim_whitespace(c))) == 1_000_002
+    assert time.time() - start < 10

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 HEADER_LINE_PATTERN = r"^[-A-Za-z0-9_]+: "
 
 # White space trimmed from header values and bodies: ASCII and Unicode
-# white space plus the four information separators \x1c-\x1f.
-_TRIM_PATTERN = r"(?U)^[\s\x1C-\x1F]+|[\s\x1C-\x1F]+$"
+# white space plus the four information separators \x1c-\x1f. A run is only tried from
+# its start, so a long one inside the text costs no more than its length.
+_TRIM_PATTERN = r"(?U)\A[\s\x1C-\x1F]++|(?<![\s\x1C-\x1F])[\s\x1C-\x1F]++\z"
 
 _ENTRY = "struct<name:string,pos:int,value:string>"
 

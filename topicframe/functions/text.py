@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 # A header-like "Name: value" run, with the line breaks on both sides. It is
 # unanchored, so it also fires mid-line and inside bodies (Java regex: "."
 # stops at line terminators and "\w" is [A-Za-z0-9_]).
-# Starting only where no capital precedes, and never giving characters back, keeps
-# the time linear in a line's length.
-HEADER_RUN_PATTERN = r"[\r\n]*+(?<![A-Z])[A-Z][-.\w]++:.*[\r\n]+"
+# Starting only where no capital and no line break precedes, and never giving characters
+# back, keeps the time linear in the length of a line and of a run of line breaks.
+HEADER_RUN_PATTERN = r"(?:(?<![\r\n])[\r\n]++)?+(?<![A-Z])[A-Z][-.\w]++:.*+[\r\n]++"
 
 # Training tokens: maximal runs of lowercase ASCII letters, at least 4 long.
 TRAINING_TOKEN_PATTERN = "[a-z]{4,}"

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from topicframe.functions import json as js
 from topicframe.operators import kernels
 
 RELATED_TERMS = 15
@@ -186,17 +187,13 @@ def related_response(slugs: DataFrame, related: DataFrame) -> DataFrame:
 def stored_response(slugs: DataFrame, answers: DataFrame) -> DataFrame:
     """``(slug, response_slug, datum)``: a stored answer when its file exists, else the not-present message.
 
-    ``answers`` is ``(word, body)``; a body that does not parse as
-    ``{slug, datum}`` gives null response_slug and datum.
+    ``answers`` is ``(word, body)``; a body that is not JSON of the form
+    ``{slug, datum}``, a string and a list of strings, gives null response_slug and datum.
     """
-    parsed = answers.select(
-        "word", F.from_json("body", ANSWER_SCHEMA, {"mode": "PERMISSIVE"}).alias("a")
-    ).select(
-        "word",
-        F.when(F.col("a.slug").isNotNull() & F.col("a.datum").isNotNull(), F.col("a.slug")).alias("rs"),
-        F.when(F.col("a.slug").isNotNull() & F.col("a.datum").isNotNull(), F.col("a.datum")).alias("rd"),
-        F.lit(True).alias("has_file"),
-    )
+    sound = (js.kind("whole", "$.slug") == "STRING") & js.kind("whole", "$.datum").isin("ARRAY<STRING>", "ARRAY<VOID>")
+    parsed = answers.withColumn("whole", js.parse_whole("body")).select(
+        "word", F.when(sound, F.from_json("body", ANSWER_SCHEMA)).alias("a"), F.lit(True).alias("has_file")
+    ).select("word", "has_file", F.col("a.slug").alias("rs"), F.col("a.datum").alias("rd"))
     j = slugs.select("slug").join(parsed, F.col("slug") == F.col("word"), "left")
     return j.select(
         "slug",

@@ -1,8 +1,8 @@
 """Message files: the spool folder, or a table holding what a binary file scan returns.
 
-A spool is laid out as ``<root>/<group>/<article number>``. Spark's binary
-file reader gives one row per file with its path, modification time, length
-and bytes; a table with the same columns (``path, modified_at, length,
+A spool is laid out as ``<root>/<group>/<article number>``. Reading it gives
+one row per file with its path, modification time, length and bytes; a table
+with the same columns (``path, modified_at, length,
 content``) is handled identically, so every later step is the same whether
 posts come from files or from an archived table.
 """
@@ -11,91 +11,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from topicframe.functions.messages import file_name, group_name
 from topicframe.functions.text import decode_utf8
-
-POSTS_SCHEMA = T.StructType(
-    [
-        T.StructField("path", T.StringType(), False),
-        T.StructField("modified_at", T.TimestampType(), True),
-        T.StructField("length", T.LongType(), True),
-        T.StructField("content", T.BinaryType(), True),
-    ]
-)
-
+from topicframe.sources.spool import SpoolSource
 
 def read_posts(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet table of message files (``path, modified_at, length, content``)."""
     return spark.read.parquet(path).select("path", "modified_at", "length", "content")
 
 
-def read_spool(
-    spark: SparkSession, root: str, relative_to: str | None = None, include_empty: bool = True
-) -> DataFrame:
-    """Scan ``<root>/<group>/<file>`` as bytes: one row per file, empty files included.
+def read_spool(spark: SparkSession, root: str) -> DataFrame:
+    """Every file at ``<root>/<group>/<file>`` as one row, whatever its name or size.
 
-    Spark's file scans skip zero-length files, so those are added back from
-    the file listing Spark already holds for the scan (``inputFiles``); only
-    the paths missing from the scan are looked up. The comparison copies the
-    listing into a DataFrame through the driver, one path per file, so for
-    spools of hundreds of millions of files pass ``include_empty=False``
-    and accept that empty files give no row. ``path`` is made relative to
-    ``relative_to`` when given (default: keep the full URI).
+    ``path`` starts with the spool folder's own name, as in an archived table: ``spool/<group>/<file>``.
     """
-    scan = spark.read.format("binaryFile").load(root.rstrip("/") + "/*/*")
-    files = scan.select(
-        F.col("path"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("length"),
-        F.col("content"),
-    )
-    if not include_empty:
-        return _relative(files, relative_to)
-    listed = scan.inputFiles()
-    listing = spark.createDataFrame([(p,) for p in listed], "path string")
-    missing = listing.join(
-        files.select(_canonical("path").alias("canon")), _canonical(listing["path"]) == F.col("canon"), "left_anti"
-    )
-    empty_rows = _empty_file_rows(spark, [r.path for r in missing.collect()])
-    out = files.unionByName(empty_rows) if empty_rows is not None else files
-    return _relative(out, relative_to)
-
-
-def _relative(out: DataFrame, relative_to: str | None) -> DataFrame:
-    if relative_to is not None:
-        prefix = relative_to.rstrip("/") + "/"
-        out = out.withColumn(
-            "path",
-            F.when(
-                F.instr(F.col("path"), prefix) > 0,
-                F.substring(F.col("path"), F.instr(F.col("path"), prefix) + F.lit(len(prefix)), 1 << 30),
-            ).otherwise(F.col("path")),
-        )
-    return out
-
-
-def _canonical(path) -> F.Column:
-    """One spelling per local file URI (``file:///x`` and ``file:/x`` name the same file)."""
-    p = F.col(path) if isinstance(path, str) else path
-    return F.regexp_replace(p, "^file:/+", "file:/")
-
-
-def _empty_file_rows(spark: SparkSession, paths: list[str]) -> DataFrame | None:
-    if not paths:
-        return None
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    rows = []
-    import datetime as _dt
-
-    for p in paths:
-        hp = jvm.org.apache.hadoop.fs.Path(p)
-        status = hp.getFileSystem(conf).getFileStatus(hp)
-        ts = _dt.datetime.fromtimestamp(status.getModificationTime() / 1000.0, tz=_dt.timezone.utc)
-        rows.append((status.getPath().toString(), ts, int(status.getLen()), b""))
-    return spark.createDataFrame(rows, POSTS_SCHEMA)
+    spark.dataSource.register(SpoolSource)
+    folder = root.rstrip("/").rsplit("/", 1)[-1]
+    files = spark.read.format("spool").load(root.rstrip("/"))
+    return files.withColumn("path", F.concat(F.lit(folder + "/"), "path"))
 
 
 def scan_corpus(posts: DataFrame) -> DataFrame:
