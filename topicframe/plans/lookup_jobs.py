@@ -321,7 +321,7 @@ _REQUEST_RE = (
     "'\\A\\[(\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}\\.\\d{3})\\+0000\\] \\[([^\\]]*)\\] INFO Request - "
     f"(\\S+) ({_ANY}*) (Map\\({_ANY}*\\))\\z'"
 )
-_PARSED_LOG = f"""
+PARSED_LOG = f"""
 WITH lines AS (
   SELECT DISTINCT entry_id, shipped_at, line FROM request_log WHERE regexp_matches(line, {_REQUEST_RE})
 ),
@@ -346,11 +346,11 @@ parsed AS (
 )
 """
 
-PARSE_REQUEST_LOG_SQL = _PARSED_LOG + """
+PARSE_REQUEST_LOG_SQL = PARSED_LOG + """
 SELECT entry_id, requested_at, method, uri, path, slug, params, lag_seconds FROM parsed
 """
 
-ANSWER_LOGGED_LOOKUPS_SQL = _PARSED_LOG + """,
+ANSWER_LOGGED_LOOKUPS_SQL = PARSED_LOG + """,
 slugs AS (SELECT DISTINCT slug FROM parsed WHERE method = 'GET' AND slug IS NOT NULL),
 known AS (SELECT s.slug, t.term_id AS i FROM slugs s JOIN model_terms t ON t.token = s.slug),
 scores AS (

@@ -13,6 +13,7 @@ from topicframe.plans.tables import Tables, derby_url, work_dir
 from topicframe.plans.text_jobs import TERMS_SQL
 from topicframe.sinks import files as file_sinks
 from topicframe.sources import model as model_source
+from topicframe.sources.posts import read_spool
 from topicframe.sources.resources import replace_resource
 
 FLAGSHIP_TOPICS = 10
@@ -77,21 +78,26 @@ def load_topic_model(spark: SparkSession, root: str) -> DataFrame:
     return save_topic_model(spark, root)
 
 
-def train(spark: SparkSession, root: str) -> DataFrame:
+def train(spark: SparkSession, root: str, url: str | None = None) -> DataFrame:
     """Train from the raw files and publish model, vocabulary and relatedness; return the weights.
 
-    The relational store is an embedded in-memory database of this process;
-    the V^2-row term-term table is published as Parquet clustered on ``i``.
+    Without the URL of a relational store, an embedded one is made in the work folder, which must
+    then be local.
     """
     base = work_dir(spark, "train")
-    trained = training.train(
-        spark,
-        Tables(spark, root).posts(),
-        out_dir=base,
-        jdbc_url=derby_url("train"),
-        term_term_path=f"{base}/term_term",
-    )
-    return trained.term_topic
+    posts = Tables(spark, root).posts()
+    return training.train(spark, posts, out_dir=base, jdbc_url=url or derby_url("store", base)).term_topic
+
+
+def train_from_spool(spark: SparkSession, spool: str, archived: DataFrame, url: str | None = None) -> DataFrame:
+    """Train from a spool folder as ``train`` does; return the vocabulary with each term's weights.
+
+    Fails if the ``archived`` posts, a table of the same files, would give other model inputs.
+    """
+    base = work_dir(spark, "train")
+    trained = training.train(spark, read_spool(spark, spool), out_dir=base, jdbc_url=url or derby_url("store", base))
+    training.require_equal_inputs(spark, trained.features, archived)
+    return training.described_terms(trained)
 
 
 def flagship_related_terms(spark: SparkSession, root: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 
 def oracle_queries() -> dict[str, str]:
-    from topicframe.plans import lookup_jobs, matrix_jobs, model_jobs, store_jobs, text_jobs
+    from topicframe.plans import lookup_jobs, matrix_jobs, model_jobs, review_jobs, store_jobs, text_jobs
 
     return {
         **text_jobs.REFERENCE_SQL,
@@ -12,4 +12,5 @@ def oracle_queries() -> dict[str, str]:
         **lookup_jobs.REFERENCE_SQL,
         **matrix_jobs.REFERENCE_SQL,
         **store_jobs.REFERENCE_SQL,
+        **review_jobs.REFERENCE_SQL,
     }

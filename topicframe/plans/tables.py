@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,6 +81,8 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def derby_url(name: str) -> str:
-    """An embedded in-memory Derby database, visible only inside this Spark process."""
-    return f"jdbc:derby:memory:{name}_{uuid.uuid4().hex[:12]};create=true"
+def derby_url(name: str, folder: str | None = None) -> str:
+    """An embedded Derby database that only this process sees: in memory, or in a local ``folder``."""
+    if folder is None:
+        return f"jdbc:derby:memory:{name}_{uuid.uuid4().hex[:12]};create=true"
+    return f"jdbc:derby:{re.sub('^file:/+', '/', folder)}/{name};create=true"

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from topicframe.functions.text import english_stopwords
 from topicframe.operators import features as feat
 from topicframe.operators import topics
-from topicframe.operators.matrix import term_term_matrix
+from topicframe.operators.matrix import packed_scores
 from topicframe.sinks import files as file_sinks
 from topicframe.sinks import jdbc as jdbc_sinks
 from topicframe.sources.posts import scan_corpus
@@ -128,17 +128,13 @@ def train(
     seed: int = topics.DEFAULT_SEED,
     size: int = feat.DEFAULT_VOCAB_SIZE,
     min_df: int = feat.DEFAULT_MIN_DF,
-    term_term_path: str | None = None,
     **lda_params,
 ) -> TrainedModel:
     """Train and publish: saved model, vocabulary JSON lines, and the relational tables.
 
-    Publishes to ``out_dir``: ``model`` (overwritten), ``vocabulary_json``
-    (JSON lines of term and index) and, with ``jdbc_url``, replaces the
-    store's ``vocabulary`` and ``term_topic`` tables and its ``term_term``
-    table. With ``term_term_path`` the term-term table is written there as
-    Parquet clustered on ``i`` instead of through JDBC (V^2 rows is a bulk
-    load better served by files).
+    Publishes to ``out_dir``: ``model`` (overwritten), ``vocabulary_json`` (JSON lines of term and
+    index) and ``term_topic``. With ``jdbc_url``, it also replaces the store's ``vocabulary`` and
+    ``term_topic`` tables and its packed term-term table, which holds all V x V scores.
     """
     trained = fit_topic_model(
         spark, posts, k=k, max_iter=max_iter, seed=seed, size=size, min_df=min_df,
@@ -147,15 +143,30 @@ def train(
     file_sinks.save_topic_model(trained.model, f"{out_dir}/model")
     vocab = trained.features.vocab.select("term_id", "token")
     file_sinks.write_vocabulary_json(vocab, f"{out_dir}/vocabulary_json")
-    term_topic = trained.term_topic
-    term_topic.write.mode("overwrite").parquet(f"{out_dir}/term_topic")
+    trained.term_topic.write.mode("overwrite").parquet(f"{out_dir}/term_topic")
     term_topic = spark.read.parquet(f"{out_dir}/term_topic")
-    matrix = term_term_matrix(term_topic)
     if jdbc_url is not None:
         jdbc_sinks.write_vocabulary_jdbc(vocab, jdbc_url, "vocabulary", jdbc_properties)
         jdbc_sinks.write_term_topic_jdbc(term_topic, jdbc_url, "term_topic", jdbc_properties)
-        if term_term_path is None:
-            jdbc_sinks.write_matrix_jdbc(matrix, jdbc_url, "term_term", jdbc_properties)
-    if term_term_path is not None:
-        file_sinks.layout_term_term(matrix, term_term_path)
+        jdbc_sinks.replace_packed_scores(packed_scores(term_topic), jdbc_url, jdbc_properties)
     return TrainedModel(trained.model, trained.features, term_topic)
+
+
+class UnequalInputsError(ValueError):
+    """Raised when two copies of the same posts give different model inputs."""
+
+
+def require_equal_inputs(spark: SparkSession, trained: Features, posts: DataFrame) -> None:
+    """Fail unless ``posts`` has the TF-IDF weights that a model was trained on."""
+    mine, other = trained.tfidf, build_features(spark, posts).tfidf
+    if not (mine.exceptAll(other).isEmpty() and other.exceptAll(mine).isEmpty()):
+        raise UnequalInputsError("the files and the archived table give different TF-IDF weights")
+
+
+def described_terms(trained: TrainedModel) -> DataFrame:
+    """``(term_id, token, corpus_freq, doc_freq, idf, weights)``: each term with its weight for every topic."""
+    weights = trained.term_topic.groupBy("term_id").agg(
+        F.array_sort(F.collect_list(F.struct("topic", "weight"))).getField("weight").alias("weights")
+    )
+    idf = trained.features.idf.select("term_id", "idf")
+    return trained.features.vocab.join(idf, "term_id").join(weights, "term_id")
