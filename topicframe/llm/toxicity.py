@@ -1,7 +1,8 @@
 """Toxicity scores: a lexicon learned from labelled documents, matched despite misspelling.
 
 The lexicon's trie is intersected with a Levenshtein automaton of distance one. The product is one
-deterministic automaton over bytes, which all words of a partition run through at the same time.
+deterministic automaton over letters of any script, in lower case, which all words of a partition
+run through at the same time.
 Ordinary words that are one edit from a term are told from misspellings by the labelled documents.
 Each match weighs as much as its term tells about the label, and less where the words around it
 show that it is quoted. A document's score follows from the sum of its matches.
@@ -17,11 +18,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DoubleType
+from pyspark.sql.types import ArrayType, DoubleType, StringType
 
 from topicframe.llm import words
 from topicframe.llm.samples import labelled_sample
 
+#: Documents count as near copies if so many of so many smallest hashes of their word triples agree.
+COPY_HASHES, COPY_AGREE, BAND = 32, 22, 4
 #: Labelled documents that the lexicon and the scores are fitted on, at most.
 MOST_LABELLED = 8000
 #: Terms in the lexicon, at most.
@@ -39,8 +42,11 @@ LEAST_TELLS = 2.0
 WINDOW = 5
 #: What a quoted, and what a misspelled match still weighs.
 QUOTED, MISSPELLED = 0.3, 0.7
-#: Words that introduce a quotation.
-REPORTING = frozenset({"said", "says", "wrote", "writes", "quote", "quoted", "called", "word", "term"})
+#: Words that introduce a quotation, in English, German, French and Spanish.
+REPORTING = frozenset(
+    "said says wrote writes quote quoted called word term sagte sagt schrieb schreibt nannte zitat wort begriff "
+    "dit écrit écrivait appelé citation mot terme dijo dice escribió escribe llamó cita palabra término".split()
+)
 MARKS = ('"', "“", "”", "„", "«", "»")
 
 _DEAD = 0
@@ -54,12 +60,12 @@ def _reach(places: dict[int, int], node: int, edits: int, children: list[dict[in
             _reach(places, child, edits + 1, children)
 
 
-def _steps(state: frozenset, byte: int | None, children: list[dict[int, int]]) -> frozenset:
-    """Places (node, edits) in the trie after one more byte; None is a byte that no place expects."""
+def _steps(state: frozenset, letter: int | None, children: list[dict[int, int]]) -> frozenset:
+    """Places (node, edits) in the trie after one more letter; None is one that no place expects."""
     out: dict[int, int] = {}
     for node, edits in state:
-        if byte in children[node]:
-            _reach(out, children[node][byte], edits, children)
+        if letter in children[node]:
+            _reach(out, children[node][letter], edits, children)
         if edits == 0:
             _reach(out, node, 1, children)  # a letter too many
             for child in children[node].values():  # another letter
@@ -71,23 +77,19 @@ def _steps(state: frozenset, byte: int | None, children: list[dict[int, int]]) -
 class Lexicon:
     """Terms with weights, and the automaton that finds them.
 
-    A word matches a term that it starts with, or that its beginning differs from in one byte. The
+    A word matches a term that it starts with, or that its beginning differs from in one letter. The
     second kind is a misspelling unless `ordinary` has its spelling: the letters up to the first
     one after the term, in lower case.
     """
 
     terms: list[str]
     weights: list[float]
-    ordinary: frozenset[bytes] = frozenset()
+    ordinary: frozenset[str] = frozenset()
 
     def __post_init__(self) -> None:
-        spelled = [t.encode() for t in self.terms]
-        known = sorted({b for t in spelled for b in t})
-        self.classes = np.zeros(256, np.int64)  # 0: a byte of no term
-        for k, b in enumerate(known):
-            self.classes[b] = k + 1
-            if 0x61 <= b <= 0x7A:
-                self.classes[b - 32] = k + 1
+        spelled = [[ord(letter) for letter in t] for t in self.terms]
+        known = sorted({letter for t in spelled for letter in t})
+        self.known = np.array(known, np.uint32)
         children, term_of = self._trie(spelled)
         places: dict[int, int] = {}
         _reach(places, 0, 0, children)
@@ -98,57 +100,60 @@ class Lexicon:
         for state in queue:
             ends = min(((edits, term_of[node]) for node, edits in state if node in term_of), default=(0, -1))
             found.append((ends[1], MISSPELLED if ends[0] else 1.0))
-            expected = {b for node, _ in state for b in children[node]}
-            after = {b: _steps(state, b, children) for b in (None, *expected)}
+            expected = {letter for node, _ in state for letter in children[node]}
+            after = {letter: _steps(state, letter, children) for letter in (None, *expected)}
             for places_after in after.values():
                 if places_after and places_after not in states:
                     states[places_after] = len(states) + 1
                     queue.append(places_after)
-            rows.append([states.get(after.get(b, after[None]), _DEAD) for b in (None, *known)])
+            rows.append([states.get(after.get(letter, after[None]), _DEAD) for letter in (None, *known)])
         self.found = np.array([f[0] for f in found])
         self.share = np.array([f[1] for f in found])
         self.table = np.array(rows, np.int64)
 
     @staticmethod
-    def _trie(spelled: list[bytes]) -> tuple[list[dict[int, int]], dict[int, int]]:
+    def _trie(spelled: list[list[int]]) -> tuple[list[dict[int, int]], dict[int, int]]:
         children: list[dict[int, int]] = [{}]
         ends: dict[int, int] = {}
         for k, term in enumerate(spelled):
             node = 0
-            for b in term:
-                if b not in children[node]:
-                    children[node][b] = len(children)
+            for letter in term:
+                if letter not in children[node]:
+                    children[node][letter] = len(children)
                     children.append({})
-                node = children[node][b]
+                node = children[node][letter]
             if node:
                 ends.setdefault(node, k)
         return children, ends
 
-    def match(self, found: words.Words, bounds: np.ndarray) -> list[tuple[int, int, int, float, bytes]]:
+    def match(self, found: words.Words, bounds: np.ndarray) -> list[tuple[int, int, int, float, str]]:
         """Matches: their words, starts, terms, the share of the term's weight they earn, and spellings.
 
         A match can start at every run of letters, so also behind punctuation inside a word. It
         ends with a letter, at the term itself or else as late as it can.
         """
-        inside = words.in_letters(found.data)
-        first = np.flatnonzero(words.run_starts(inside, bounds))
-        word = np.searchsorted(found.start, first, "right") - 1
+        chars = words.find_characters(found.data)
+        column = np.searchsorted(self.known, chars.folded) if len(self.known) else np.zeros(len(chars.folded), np.int64)
+        column[column == len(self.known)] = 0
+        column = np.where(self.known[column] == chars.folded, column + 1, 0) if len(self.known) else column
+        inside, ends = chars.is_letter, np.searchsorted(chars.start, found.end)
+        first = np.flatnonzero(words.run_starts(inside, np.searchsorted(chars.start, bounds)))
+        word = np.searchsorted(found.start, chars.start[first], "right") - 1
         at, state, place = np.arange(len(first)), np.full(len(first), 1), first.copy()
         result, end = np.zeros(len(first), np.int64), first.copy()
         while len(at):
-            state = self.table[state, self.classes[found.data[place]]]
+            state = self.table[state, column[place]]
             ended = (self.found[state] >= 0) & inside[place]
             place = place + 1
             result[at[ended]], end[at[ended]] = state[ended], place[ended]
-            alive = (state != _DEAD) & (place < found.end[word[at]]) & ~(ended & (self.share[state] == 1))
+            alive = (state != _DEAD) & (place < ends[word[at]]) & ~(ended & (self.share[state] == 1))
             at, state, place = at[alive], state[alive], place[alive]
         hits = np.flatnonzero(result)
         word, first, end, result = word[hits], first[hits], end[hits], result[hits]
         more = np.minimum(end, len(inside) - 1)
-        end = end + (inside[more] & (end < found.end[word]))  # the first letter after the term
-        rows = zip(*(x.tolist() for x in (word, first, end, self.found[result], self.share[result])), strict=True)
-        text = found.data.tobytes()
-        spelled = ((w, low, term, share, text[low:high].lower()) for w, low, high, term, share in rows)
+        end = end + (inside[more] & (end < ends[word]))  # the first letter after the term
+        rows = zip(*(x.tolist() for x in (word, chars.start[first], self.found[result], self.share[result], first, end)), strict=True)
+        spelled = ((w, start, term, share, chars.text(low, high)) for w, start, term, share, low, high in rows)
         return [m for m in spelled if m[3] == 1 or m[4] not in self.ordinary]
 
 
@@ -183,21 +188,47 @@ def _tells(bad_all: int, good_all: int) -> Column:
     return F.log((F.col("bad") + 0.5) / (bad_all + 1.0)) - F.log((F.col("good") + 0.5) / (good_all + 1.0))
 
 
+def without_copies(sample: DataFrame) -> DataFrame:
+    """The rows `doc_id, text, toxic` with one of each group of near copies that are labelled alike.
+
+    Of a group, the smallest id stays. Texts that only share a passage are no copies. The sample is
+    bounded, and so are the few hashes of each text that reach the driver.
+    """
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        factors = words.seeds(COPY_HASHES, salt=31)
+        for batch in batches:
+            for low, data, bounds in words.slices(batch.column(2)):
+                found, first = words.shingles(words.find_words(data, bounds), 3)
+                some = np.flatnonzero(np.diff(first))
+                least = np.stack([np.minimum.reduceat(found * f, first[some]) for f in factors], 1) if len(some) else np.zeros((0, COPY_HASHES), np.uint64)
+                edges = np.arange(0, least.size + 1, COPY_HASHES, dtype=np.int32)
+                rows = pa.array(low + some)
+                lists = pa.ListArray.from_arrays(pa.array(edges), pa.array(least.reshape(-1).view(np.int64)))
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(rows), batch.column(1).take(rows), lists], names=["doc_id", "toxic", "least"])
+
+    rows = sample.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int"), "text")
+    table = rows.mapInArrow(hashed, "doc_id long, toxic int, least array<long>").toPandas().sort_values(["doc_id", "toxic"])
+    if not len(table):
+        return sample
+    ids, toxic, least = table["doc_id"].to_numpy(), table["toxic"].to_numpy(), np.stack(table["least"].to_numpy())
+    copy = np.zeros(len(ids), bool)
+    for band in range(0, COPY_HASHES, BAND):
+        first: dict[tuple, int] = {}
+        for i, key in enumerate(zip(toxic.tolist(), *least[:, band : band + BAND].T.tolist())):
+            other = first.setdefault(key, i)
+            copy[i] |= other != i and (least[i] == least[other]).sum() >= COPY_AGREE
+    gone = sample.sparkSession.createDataFrame([(i,) for i in sorted(set(ids[copy].tolist()))], "doc_id long")
+    return sample.join(F.broadcast(gone), "doc_id", "left_anti")
+
+
 def learn_terms(sample: DataFrame) -> tuple[list[str], list[float]]:
     """The stems that tell toxic documents from others, with weights, from rows `text, toxic`.
 
-    Near copies among the sample count once: of documents that share the smallest hash of their
-    word triples, one is kept. A stem's weight is the logarithm of how much more often toxic
-    documents have it.
+    A stem's weight is the logarithm of how much more often toxic documents have it.
     """
     spoken = F.filter(F.split(F.lower("text"), r"[^\p{L}]+"), lambda w: F.length(w) > 0)
     rows = sample.select(F.coalesce(F.col("toxic"), F.lit(0)).cast("int").alias("toxic"), spoken.alias("words"))
-    for seed in (1, 2):
-        triples = F.transform(
-            F.sequence(F.lit(0), F.greatest(F.size("words") - 3, F.lit(0))),
-            lambda i, s=seed: F.xxhash64(F.slice("words", i + 1, 3), F.lit(s)),
-        )
-        rows = rows.withColumn("least", F.array_min(triples)).dropDuplicates(["least", "toxic"])
     stems = F.array_distinct(
         F.flatten(
             F.transform(
@@ -251,25 +282,25 @@ def learn_terms(sample: DataFrame) -> tuple[list[str], list[float]]:
     return kept, [chosen[s] for s in kept]
 
 
-def ordinary_spellings(sample: DataFrame, lexicon: Lexicon) -> frozenset[bytes]:
+def ordinary_spellings(sample: DataFrame, lexicon: Lexicon) -> frozenset[str]:
     """Spellings one edit from a term that documents which aren't toxic have about as often."""
 
-    @F.arrow_udf(ArrayType(BinaryType()))
+    @F.arrow_udf(ArrayType(StringType()))
     def near(texts: pa.Array) -> pa.Array:
-        out: list[set[bytes]] = [set() for _ in range(len(texts))]
+        out: list[set[str]] = [set() for _ in range(len(texts))]
         for low, data, bounds in words.slices(texts):
             found = words.find_words(data, bounds)
             owner = found.text_of_word()
             for word, _, _, share, spelling in lexicon.match(found, bounds):
                 if share < 1:
                     out[low + int(owner[word])].add(spelling)
-        return pa.array([sorted(s) for s in out], pa.list_(pa.binary()))
+        return pa.array([sorted(s) for s in out], pa.list_(pa.string()))
 
     sizes = dict(sample.groupBy("toxic").count().collect())
     counts = sample.select("toxic", F.explode(near("text")).alias("spelling")).groupBy("spelling")
     counts = counts.agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
     usual = counts.where((F.col("good") > 0) & (_tells(sizes.get(1, 0), sizes.get(0, 0)) <= LEAST_TELLS))
-    return frozenset(bytes(r.spelling) for r in usual.select("spelling").collect())
+    return frozenset(r.spelling for r in usual.select("spelling").collect())
 
 
 @dataclass
@@ -318,7 +349,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED)
     Null labels are left out. Without toxic documents, or without labels, nothing is toxic.
     """
     sample = labelled_sample(docs, labels.where("toxic IS NOT NULL").select("doc_id", "toxic"), most)
-    lexicon = Lexicon(*learn_terms(sample))
+    lexicon = Lexicon(*learn_terms(without_copies(sample)))
     lexicon.ordinary = ordinary_spellings(sample, lexicon)
     rows = sample.select("toxic", F.round(matches("text", lexicon), 1).alias("x"))
     seen = rows.groupBy("toxic", "x").count().collect()  # as many rows as there are sums of a few terms

@@ -105,25 +105,42 @@ def run_starts(inside: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(maxsize=1)
-def _letters() -> np.ndarray:
-    return np.char.isalpha(np.arange(0x110000, dtype=np.uint32).view("U1"))
+def _letters() -> tuple[np.ndarray, np.ndarray]:
+    """For each code point, whether it is a letter, and its lower case if that is one code point."""
+    points = np.arange(0x110000, dtype=np.uint32)
+    points[0xD800:0xE000] = 0  # no characters
+    text = points.view("U1")
+    folded = np.char.lower(text).astype("U1").view(np.uint32).copy()
+    single = np.char.str_len(np.char.lower(text.astype("U3"))) == 1
+    return np.char.isalpha(text), np.where(single, folded, points)
 
 
-def in_letters(data: np.ndarray) -> np.ndarray:
-    """Whether each byte of UTF-8 text belongs to a letter of any script."""
-    letters = _letters()
-    inside = letters[:256][data] & (data < 0x80)
-    at = np.flatnonzero(data >= 0xC0)
-    lead = data[at]
+@dataclass
+class Characters:
+    """The characters of UTF-8 text: where their bytes start, which are letters, and their lower case."""
+
+    start: np.ndarray
+    is_letter: np.ndarray
+    folded: np.ndarray
+
+    def text(self, low: int, high: int) -> str:
+        """The characters `low:high` in lower case."""
+        return self.folded[low:high].astype("<u4").tobytes().decode("utf-32-le")
+
+
+def find_characters(data: np.ndarray) -> Characters:
+    start = np.flatnonzero(data & 0xC0 != 0x80)
+    point = data[start].astype(np.uint32)
+    wide = np.flatnonzero(point >= 0xC0)
+    at, lead = start[wide], point[wide]
     size = 2 + (lead >= 0xE0) + (lead >= 0xF0)
-    point = lead.astype(np.int64) & (0x7F >> size)
+    full = lead & (0x7F >> size)
     for k in (1, 2, 3):
         more = k < size
-        point[more] = point[more] << 6 | data[np.minimum(at[more] + k, len(data) - 1)] & 0x3F
-    letter = letters[np.minimum(point, len(letters) - 1)]
-    for k in range(4):
-        inside[np.minimum(at[letter & (k < size)] + k, len(data) - 1)] = True
-    return inside
+        full[more] = full[more] << 6 | data[np.minimum(at[more] + k, len(data) - 1)] & 0x3F
+    point[wide] = np.minimum(full, 0x10FFFF)
+    letters, lower = _letters()
+    return Characters(start, letters[point], lower[point])
 
 
 def find_words(data: np.ndarray, bounds: np.ndarray, fold: bool = True) -> Words:
