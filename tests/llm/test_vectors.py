@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
+from topicframe.llm import neighbours
 from topicframe.llm.hard_negatives import Search, hard_negatives, spanning_tree
 from topicframe.llm.whitening import whiten
 
@@ -83,3 +84,30 @@ def test_tree_bounds_spare_most_rows():
         score = rows @ rows[a]
         score[a] = -np.inf
         assert best[a] == set(np.argsort(-score)[:5].tolist())
+
+
+def test_neighbours_have_recall_over_several_shards(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SHARD", 1500)
+    draw = np.random.default_rng(8).standard_normal((5000, 64))  # without any structure: the hardest case
+    draw /= np.linalg.norm(draw, axis=1)[:, None]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(draw)], "vec_id long, embedding array<double>")
+    found: dict[int, dict[int, float]] = {}
+    for r in neighbours.nearest_neighbours(table, table.where("vec_id % 50 = 0")).collect():
+        found.setdefault(r.query_id, {})[r.vec_id] = r.score
+    hits = []
+    for q, own in found.items():
+        score = draw @ draw[q]
+        score[q] = -np.inf
+        assert len(own) == 20 and all(abs(score[i] - s) < 1e-12 for i, s in own.items())
+        hits.append(len(set(np.argsort(-score)[:20].tolist()) & set(own)) / 20)
+    assert len(found) == 100 and np.mean(hits) >= 0.9
+
+
+def test_larger_shards_score_a_smaller_share():
+    draw = np.random.default_rng(9).standard_normal((8000, 16))
+    shares = []
+    for n in (500, 2000, 8000):
+        forest = neighbours.Forest(np.arange(n), draw[:n])
+        forest.nearest(np.arange(20), draw[:20], 5, None)
+        shares.append(forest.scored / 20 / n)
+    assert shares[0] > 1.5 * shares[1] > 2 * shares[2]

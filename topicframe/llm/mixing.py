@@ -2,8 +2,8 @@
 
 Each document of a source expects the same number of copies: its source's target over its size.
 These expectations are summed along the source, from one random offset, and a document is taken
-once for every whole number that its own stretch passes. Documents stand in order of size, and of
-a few random offsets the one that comes nearest is kept, so the words taken come near the target.
+once for every whole number that its own stretch passes. Documents stand in order of size, so the
+words taken come near the target, and on average each document is taken as often as it expects.
 """
 
 from __future__ import annotations
@@ -21,8 +21,6 @@ MOST = 3
 _ONE = 1 << 32
 #: Documents of one size band are dealt to so many lots, whose sums are then joined.
 _LOTS = 64
-#: Random offsets tried for each source; the one whose words come nearest to the target is kept.
-_TRIES = 32
 
 
 def word_count(text: Column | str) -> Column:
@@ -81,7 +79,7 @@ def copies(
     )
     band = F.floor(F.log2(F.greatest("size", F.lit(1))) * 4).cast("int")
     lot = F.struct(band.alias("band"), F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(_LOTS)).alias("deal"))
-    sized = sized.withColumn("lot", lot)
+    sized = stored(sized.withColumn("lot", lot), "sizes")
     lots = sized.groupBy("source", "lot").agg(F.count("*").alias("n"), F.sum("size").cast("long").alias("words"))
     targets = source_targets(lots.groupBy("source").agg(F.sum("words").alias("source_size")), weights, most)
     targets = targets.withColumn(
@@ -97,24 +95,12 @@ def copies(
         .drop("source", "n")
     )
     inside = Window.partitionBy("source", "lot").orderBy("size", "id")
-    placed = stored(
-        sized.withColumn("place", F.row_number().over(inside).cast("long"))
-        .join(plan, F.col("source").eqNullSafe(F.col("of")) & (F.col("lot") == F.col("in_lot")))
-        .select("id", "source", "size", "source_size", "target", "each", (F.col("base") + F.col("place") * F.col("each")).alias("end")),
-        "placed",
+    placed = sized.withColumn("place", F.row_number().over(inside).cast("long")).join(
+        plan, F.col("source").eqNullSafe(F.col("of")) & (F.col("lot") == F.col("in_lot"))
     )
 
-    def passed(offset: Column) -> Column:
-        """Whole numbers that a document's stretch passes, the expectations starting from `offset`."""
-        end = F.col("end") + offset
-        return F.when(F.col("size") > 0, F.shiftright(end, 32) - F.shiftright(end - F.col("each"), 32)).otherwise(0)
-
-    tries = [F.pmod(F.xxhash64("source", F.lit(seed), F.lit(k)), F.lit(_ONE)) for k in range(_TRIES)]
-    misses = F.array(*(
-        F.struct(F.abs(F.sum(F.col("size") * passed(offset)) - F.first("target")).alias("miss"), F.first(offset).alias("offset"))
-        for offset in tries
-    ))
-    offsets = placed.groupBy("source").agg(F.array_min(misses)["offset"].alias("offset"))
-    return placed.join(offsets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).select(
-        "id", "source", "size", "source_size", "target", passed(F.col("offset")).cast("int").alias("copies")
-    )
+    # the whole numbers that a document's stretch passes, the expectations starting from the offset
+    offset = F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(_ONE))
+    end = F.col("base") + F.col("place") * F.col("each") + offset
+    passed = F.when(F.col("size") > 0, F.shiftright(end, 32) - F.shiftright(end - F.col("each"), 32)).otherwise(0)
+    return placed.select("id", "source", "size", "source_size", "target", passed.cast("int").alias("copies"))

@@ -2,13 +2,16 @@
 
 Vectors are dealt evenly to shards. In a shard, each tree holds the vectors' hash strings (the
 signs of their projections on random directions) as a sorted array, so the vectors that share a
-prefix with a query are one stretch of it. A query descends to its longest matching prefix in each
-tree. All trees then ascend together, one sign at a time, until enough candidates are found. The
-candidates are scored on their original vectors, and each shard returns its best.
+prefix with a query are one stretch of it. All trees start at the query's longest matching prefix
+and ascend together, one sign at a time, until their stretches hold enough entries. Entries are
+then ranked by the length of the prefixes that they share with the query in all trees, and the
+first of them are scored on their original vectors. The larger a shard is, the smaller the share
+of its vectors that is scored. Each shard returns its best.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,12 +19,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-TREES, SIGNS = 48, 24
+TREES, SIGNS = 96, 16
 #: Vectors in a shard.
-SHARD = 4096
-#: Ascending ends when so large a share of a shard's distinct vectors are candidates. Embeddings
-#: that form clusters need far less for the same recall than vectors without any structure.
-CANDIDATES = 0.6
+SHARD = 16384
+#: Vectors scored for a query: the first number times the shard's distinct vectors to the second.
+#: It is set for vectors without any structure, which need the most.
+SCORED = (4.0, 0.65)
+#: Entries in all trees' stretches, for each vector to be scored.
+ENTRIES = 64
+#: Length of the common prefix of two hash strings, by their difference.
+_COMMON = (SIGNS - np.frexp(np.arange(1 << SIGNS, dtype=float))[1]).astype(np.int16)
 
 
 def usable(vector: Column | str) -> Column:
@@ -34,52 +41,52 @@ def usable(vector: Column | str) -> Column:
 class Forest:
     """The trees over one shard's distinct vectors; equal vectors share one entry."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, trees: int = TREES, signs: int = SIGNS):
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, trees: int = TREES):
         order = np.argsort(ids, kind="stable")
         self.vectors, group = np.unique(vectors[order], axis=0, return_inverse=True)
         by_group = np.argsort(group.reshape(-1), kind="stable")
         self.ids = ids[order][by_group]  # ascending among equal vectors
         self.first = np.searchsorted(group.reshape(-1)[by_group], np.arange(len(self.vectors) + 1))
-        self.directions = np.random.default_rng(17).standard_normal((vectors.shape[1], trees * signs))
-        self.signs = signs
+        self.directions = np.random.default_rng(17).standard_normal((trees, vectors.shape[1], SIGNS))
         codes = self._codes(self.vectors)
         self.order = np.argsort(codes, axis=1, kind="stable")
         self.codes = np.take_along_axis(codes, self.order, 1)
+        self.scored = 0
 
     def _codes(self, vectors: np.ndarray) -> np.ndarray:
         """Hash strings as whole numbers, one row for each tree."""
-        bits = (vectors @ self.directions > 0).reshape(len(vectors), -1, self.signs)
-        return (bits @ (1 << np.arange(self.signs)[::-1])).T
+        places = 1 << np.arange(SIGNS)[::-1]
+        return np.stack([(vectors @ tree > 0) @ places for tree in self.directions])
 
-    def candidates(self, queries: np.ndarray, share: float) -> Iterator[np.ndarray]:
-        """The entries found for each query."""
+    def candidates(self, queries: np.ndarray, share: float | None) -> Iterator[np.ndarray]:
+        """The entries to score for each query."""
         codes, n = self._codes(queries), len(self.vectors)
-        wanted = max(share * n, 1)
-        level = np.full(len(queries), -1)
+        wanted = min(n, math.ceil(SCORED[0] * n ** SCORED[1] if share is None else share * n))
+        open_ = np.ones(len(queries), bool)
         low = np.zeros((len(self.codes), len(queries)), np.int64)
         high = np.zeros_like(low)
-        for up in range(self.signs + 1):
-            open_ = np.flatnonzero(level < 0)
-            if not len(open_):
-                break
+        for up in range(SIGNS + 1):
             prefix = codes[:, open_] >> up
             for t, tree in enumerate(self.codes):
                 low[t, open_] = np.searchsorted(tree, prefix[t] << up)
                 high[t, open_] = np.searchsorted(tree, (prefix[t] + 1) << up)
-            size = (high[:, open_] - low[:, open_]) / n
-            # the share that trees with these stretches find together, were they independent
-            found = 1 - np.prod(1 - size, axis=0)
-            level[open_[(found * n >= wanted) | (up == self.signs)]] = up
+            open_ &= (high - low).sum(0) < ENTRIES * wanted
+            if not open_.any():
+                break
         for q in range(len(queries)):
-            hit = np.zeros(n, bool)
-            for t in range(len(self.codes)):
-                hit[self.order[t, low[t, q] : high[t, q]]] = True
-            yield np.flatnonzero(hit)
+            if wanted == n:
+                yield np.arange(n)
+                continue
+            shared = np.zeros(n, np.int32)
+            for tree, order, code, a, b in zip(self.codes, self.order, codes[:, q], low[:, q], high[:, q]):
+                shared[order[a:b]] += _COMMON[tree[a:b] ^ code]
+            yield np.sort(np.argpartition(shared, n - wanted)[n - wanted :])
 
-    def nearest(self, ids: np.ndarray, queries: np.ndarray, k: int, share: float) -> list[tuple[int, int, float]]:
+    def nearest(self, ids: np.ndarray, queries: np.ndarray, k: int, share: float | None) -> list[tuple[int, int, float]]:
         """(query id, vector id, inner product) of each query's best k, leaving out its own row."""
         out = []
         for own, query, at in zip(ids.tolist(), queries, self.candidates(queries, share)):
+            self.scored += len(at)
             score = (self.vectors[at] * query).sum(1)
             if len(at) > k + 1:  # one more, for the query's own entry
                 least = np.partition(score, len(score) - k - 1)[len(score) - k - 1]
@@ -94,7 +101,7 @@ class Forest:
         return out
 
 
-def _search(batches: Iterator[pa.RecordBatch], k: int, share: float) -> Iterator[pa.RecordBatch]:
+def _search(batches: Iterator[pa.RecordBatch], k: int, share: float | None) -> Iterator[pa.RecordBatch]:
     """Rows come sorted by shard, its vectors before the queries."""
     forest, at, ids, vectors = None, None, [], []
 
@@ -127,14 +134,14 @@ def _search(batches: Iterator[pa.RecordBatch], k: int, share: float) -> Iterator
 
 
 def nearest_neighbours(
-    vectors: DataFrame, queries: DataFrame, k: int = 20, share: float = CANDIDATES, id_col: str = "vec_id", vector_col: str = "embedding"
+    vectors: DataFrame, queries: DataFrame, k: int = 20, share: float | None = None, id_col: str = "vec_id", vector_col: str = "embedding"
 ) -> DataFrame:
     """`query_id, rank, vec_id, score`: for each query, its `k` nearest found among `vectors`.
 
     Nearness is the inner product in double precision; equal ones are ranked by smaller id. A row
     with the query's own id is no candidate. With fewer candidates, all are returned. Rows with a
     null id, and vectors that are null, empty, zero or not finite, take no part, and vectors are
-    only compared with others of their length. Rows that repeat an id are separate candidates,
+    only compared with others of their length. With `share`, that share of each shard's vectors is scored. Rows that repeat an id are separate candidates,
     and one query, with the smallest of their vectors.
     """
 
