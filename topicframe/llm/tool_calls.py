@@ -10,14 +10,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from topicframe.functions.json import parse_whole
 from topicframe.llm.tables import stored
 
 _KEY = ["conv_id", "call_id"]
 
 
 def canonical(json: Column | str) -> Column:
-    """JSON with sorted keys and no spare white space; null if it isn't JSON."""
-    return F.to_json(F.try_parse_json(json))
+    """JSON with sorted keys and no spare white space; null if it isn't one JSON value.
+
+    Whole numbers and decimals keep their digits, up to 38. Others are written as doubles.
+    """
+    return F.to_json(parse_whole(json))
 
 
 def _steps(calls: DataFrame) -> DataFrame:
@@ -65,7 +69,8 @@ def _argument_problem(arguments: Column, parameters: Column) -> Column:
     )
     unknown = F.transform(F.array_sort(F.array_except(F.map_keys(given), names)), lambda n: F.concat(F.lit("unknown "), n))
     found = F.filter(F.concat(F.transform(parameters, wrong), unknown), lambda x: x.isNotNull())
-    return F.when(given.isNull() | ~F.trim(arguments).startswith("{"), "arguments are not a JSON object").otherwise(F.get(found, 0))
+    sound = parse_whole(arguments).isNotNull() & F.trim(arguments).startswith("{")
+    return F.when(~F.coalesce(sound, F.lit(False)) | given.isNull(), "arguments are not a JSON object").otherwise(F.get(found, 0))
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:

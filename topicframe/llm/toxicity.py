@@ -49,6 +49,9 @@ REPORTING = frozenset(
 )
 MARKS = ('"', "“", "”", "„", "«", "»")
 
+#: Texts are matched in slices of about this many bytes: each letter takes far more while it is.
+SLICE_BYTES = 1 << 20
+
 _DEAD = 0
 
 
@@ -168,7 +171,7 @@ def _quoted(found: words.Words, start: int, low: int, high: int) -> bool:
 
 def _weigh(texts: pa.Array, lexicon: Lexicon) -> Iterator[tuple[int, np.ndarray]]:
     """(index of the first text, sum of each text's matches), each term counted once at its best."""
-    for low, data, bounds in words.slices(texts):
+    for low, data, bounds in words.slices(texts, SLICE_BYTES):
         found = words.find_words(data, bounds)
         owner = found.text_of_word()
         best: dict[tuple[int, int], float] = {}
@@ -288,7 +291,7 @@ def ordinary_spellings(sample: DataFrame, lexicon: Lexicon) -> frozenset[str]:
     @F.arrow_udf(ArrayType(StringType()))
     def near(texts: pa.Array) -> pa.Array:
         out: list[set[str]] = [set() for _ in range(len(texts))]
-        for low, data, bounds in words.slices(texts):
+        for low, data, bounds in words.slices(texts, SLICE_BYTES):
             found = words.find_words(data, bounds)
             owner = found.text_of_word()
             for word, _, _, share, spelling in lexicon.match(found, bounds):
