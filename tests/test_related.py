@@ -7,6 +7,7 @@ import pytest
 
 from topicframe.operators import kernels
 from topicframe.operators import related as rel
+from topicframe.operators.bounded_search import TermBlocks
 
 
 def _model(spark, v=40, k=7, seed=5, ties=False):
@@ -112,16 +113,31 @@ def test_small_vocabulary_returns_all_other_terms(spark):
     assert len(got) == 3
 
 
-def test_approx_related_terms_scores_are_exact(spark):
+def test_bounded_search_keeps_its_promise_with_fewer_products():
+    rng = np.random.default_rng(5)
+    w = rng.gamma(0.1, 1, (2000, 30)) * rng.pareto(1.2, (2000, 1)) + 1e-6
+    w[7] = w[8] = w[9]  # equal terms
+    ids = rng.permutation(5000)[:2000]
+    blocks, products = TermBlocks(ids, w), 0
+    for q in range(0, 2000, 19):
+        found, scores, n = blocks.search(ids[q], 15)
+        exact = dict(zip(ids, w @ w[q]))
+        del exact[ids[q]]
+        assert len(set(found)) == 15 and np.allclose(scores, [exact[i] for i in found], rtol=1e-12)
+        assert list(scores) == sorted(scores, reverse=True) and scores[-1] >= 0.99 * sorted(exact.values())[-15]
+        products += n
+    assert products < 0.5 * 2000 * len(range(0, 2000, 19))
+
+
+def test_approx_related_terms(spark):
     w, vocab, tt = _model(spark, v=60, k=6)
-    got = rel.approx_related_terms(_slugs(spark, ["tok010"]), vocab, tt).collect()
-    s = w @ w[10]
-    exact_best = sorted((j for j in range(60) if j != 10), key=lambda j: -s[j])[:15]
-    assert len(got) == 15
+    got = rel.approx_related_terms(_slugs(spark, ["tok010", "tok011", "none"]), vocab, tt).collect()
+    assert sorted((r.slug, r.rank) for r in got) == [(s, i) for s in ("tok010", "tok011") for i in range(1, 16)]
     for r in got:
-        assert np.isclose(r.score, s[int(r.token[3:])], rtol=1e-12)
-    # Every returned score is at least the 15th best exact score minus float32 error.
-    assert min(r.score for r in got) >= s[exact_best[-1]] * (1 - 1e-5)
+        assert np.isclose(r.score, w[int(r.slug[3:])] @ w[int(r.token[3:])], rtol=1e-12)
+    assert rel.approx_related_terms(_slugs(spark, ["tok010"]), vocab.limit(0), tt.limit(0)).count() == 0
+    few = rel.approx_related_terms(_slugs(spark, ["tok001"]), vocab, tt.where("term_id < 3")).collect()
+    assert {r.token for r in few} == {"tok000", "tok002"}
 
 
 def test_stored_response(spark):

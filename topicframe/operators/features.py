@@ -53,10 +53,10 @@ def prepare_documents(texts: DataFrame, stopwords: list[str], key: str = "path",
     )
 
 
-def prepare_posts(posts: DataFrame, stopwords: list[str]) -> DataFrame:
-    """``(path, terms)`` straight from raw message bytes."""
+def prepare_posts(posts: DataFrame, stopwords: list[str], *keep: str | F.Column) -> DataFrame:
+    """``(path, terms)`` straight from raw message bytes, between them the columns to ``keep``."""
     return posts.select(
-        "path", remove_stopwords(regex_tokenize(strip_headers(decode_utf8("content"))), stopwords).alias("terms")
+        "path", *keep, remove_stopwords(regex_tokenize(strip_headers(decode_utf8("content"))), stopwords).alias("terms")
     )
 
 

@@ -11,13 +11,13 @@ Spark's adaptive execution, which broadcasts a side only after measuring it.
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from topicframe.functions import json as js
 from topicframe.operators import kernels
+from topicframe.operators.bounded_search import LOSS, search_queries
 
 RELATED_TERMS = 15
 TOP_TERM_IDS = 20
@@ -145,32 +145,18 @@ def related_terms_all_vocabulary(
 
 
 def approx_related_terms(
-    slugs: DataFrame, vocab: DataFrame, term_topic: DataFrame, n: int = RELATED_TERMS, margin: int = 16, **kw
+    slugs: DataFrame, vocab: DataFrame, term_topic: DataFrame, n: int = RELATED_TERMS, loss: float = LOSS
 ) -> DataFrame:
-    """Near-best related terms by a single-precision search, re-scored exactly.
+    """``(slug, rank, token, score)``: n near-best related terms for each known slug.
 
-    Candidates come from a float32 product (half the memory traffic of the
-    exact search) with ``margin`` extra places per query; each candidate is
-    then re-scored in float64, so every returned score is exact and only the
-    choice of the last places may differ from the exact top n.
+    Scores are exact, and none is below the n-th best by more than ``loss`` of it. Blocks of terms
+    that can't reach that are skipped. A model too large to send to every task is searched in full.
     """
     known = known_slugs(slugs, vocab)
-    cand = kernels.score_queries(known, term_topic, n + margin, kernels.RELATED, dtype=np.float32, **kw)
-    exact = _exact_pair_scores(cand.select("slug", F.col("term_id").alias("j")), known, term_topic)
-    w = Window.partitionBy("slug").orderBy(F.desc("score"), F.asc("term_id"))
-    ranked = exact.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
-    return _with_tokens(ranked.select("slug", "rank", "term_id", "score"), vocab)
-
-
-def _exact_pair_scores(pairs: DataFrame, known: DataFrame, term_topic: DataFrame) -> DataFrame:
-    """Exact float64 dot products for the given (slug, j) candidate pairs."""
-    _, k = kernels.model_shape(term_topic)
-    arrays = kernels.weight_arrays(term_topic, k)
-    qa = known.join(arrays, "term_id").select("slug", F.col("weights").alias("qw"))
-    ca = arrays.select(F.col("term_id").alias("j"), F.col("weights").alias("cw"))
-    joined = pairs.join(qa, "slug").join(ca, "j")
-    dot = F.aggregate(F.zip_with("qw", "cw", lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x)
-    return joined.select("slug", F.col("j").alias("term_id"), dot.alias("score"))
+    top = search_queries(known, term_topic, n, loss)
+    if top is None:
+        top = kernels.score_queries(known, term_topic, n, kernels.RELATED)
+    return _with_tokens(top, vocab)
 
 
 def related_response(slugs: DataFrame, related: DataFrame) -> DataFrame:
