@@ -1,11 +1,13 @@
 """URL filter: host and path rules first, then a weighted vocabulary found by Aho-Corasick.
 
-A URL is rejected for one strict term, or for several different soft terms. A term counts only
-where no letter or digit touches it, so `bet` isn't found in `alphabet`.
+Every term has a weight, and a URL whose different terms weigh 1 or more together is rejected: for
+one strict term (of weight 1), or for several soft ones. A term counts only where no letter or digit
+touches it, so `bet` isn't found in `alphabet`.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import ahocorasick
@@ -13,11 +15,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: One of these in a URL rejects it.
+#: Terms of weight 1.
 STRICT = ("casino", "escorts", "hentai", "link-farm", "milf", "payday-loans", "porn", "sexcam", "spam-farm", "viagra", "warez", "xxx")
-#: So many different ones of these reject it.
+#: Terms of weight 1/2.
 SOFT = ("adult", "bet", "bonus", "cheap", "click", "crack", "dating", "deal", "download", "free", "jackpot", "keygen", "loan", "pills", "poker", "prize", "sexy", "slots", "torrent", "win")
-SOFT_LIMIT = 2
+VOCABULARY = dict.fromkeys(SOFT, 0.5) | dict.fromkeys(STRICT, 1.0)
+#: Most terms that a vocabulary read from a table may have, as every task gets all of them.
+MOST_TERMS = 1_000_000
 
 #: (host and path, verdict): the longest that fits decides.
 RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
@@ -47,56 +51,64 @@ def matching_rule(host: Column, path: Column, rules: tuple[tuple[str, str], ...]
     return out
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch], strict: tuple[str, ...], soft: tuple[str, ...]) -> Iterator[pa.RecordBatch]:
+def read_vocabulary(terms: DataFrame) -> dict[str, float]:
+    """The vocabulary in a table `term, weight`, in lower case; of repeated terms the largest weight.
+
+    Rows with a null or empty term, or without a positive weight, are left out.
+    """
+    rows = terms.select(F.lower("term").alias("term"), F.col("weight").cast("double").alias("weight"))
+    rows = rows.where("term <> '' AND weight > 0 AND NOT isnan(weight)").groupBy("term").agg(F.max("weight").alias("weight"))
+    found = rows.limit(MOST_TERMS + 1).collect()
+    if len(found) > MOST_TERMS:
+        raise ValueError(f"the vocabulary has more than {MOST_TERMS} terms")
+    return {r.term: r.weight for r in found}
+
+
+def _weigh_terms(batches: Iterator[pa.RecordBatch], vocabulary: dict[str, float]) -> Iterator[pa.RecordBatch]:
     finder = ahocorasick.Automaton()
-    for kind, terms in ((1, soft), (0, strict)):  # a term in both is strict
-        for term in terms:
-            finder.add_word(term, (kind, term))
+    for term in vocabulary:
+        finder.add_word(term, term)
     if len(finder):
         finder.make_automaton()
 
-    def counts(url: str | None) -> tuple[int, int]:
-        text = (url or "").lower()
-        found: tuple[set, set] = (set(), set())
-        for last, (kind, term) in finder.iter(text) if text and len(finder) else ():
+    def weigh(url: str | None) -> tuple[int, int, float]:
+        text, found = (url or "").lower(), set()
+        for last, term in finder.iter(text) if text and len(finder) else ():
             first = last - len(term)
             if not (first >= 0 and text[first].isalnum()) and not text[last + 1 : last + 2].isalnum():
-                found[kind].add(term)
-        return len(found[0]), len(found[1])
+                found.add(term)
+        strict = sum(vocabulary[t] >= 1 for t in found)
+        return strict, len(found) - strict, math.fsum(vocabulary[t] for t in found)
 
     for batch in batches:
-        seen = [counts(u) for u in batch.column(1).to_pylist()]
-        yield pa.RecordBatch.from_arrays(
-            [*batch.columns, *(pa.array([s[k] for s in seen], pa.int32()) for k in (0, 1))],
-            names=["id", "url", "strict_terms", "soft_terms"],
-        )
+        seen = [weigh(u) for u in batch.column(1).to_pylist()]
+        counts = [pa.array([s[k] for s in seen], t) for k, t in enumerate((pa.int32(), pa.int32(), pa.float64()))]
+        yield pa.RecordBatch.from_arrays([*batch.columns, *counts], names=["id", "url", "strict_terms", "soft_terms", "weight"])
 
 
 def judge_urls(
     pages: DataFrame,
     rules: tuple[tuple[str, str], ...] = RULES,
-    strict: tuple[str, ...] = STRICT,
-    soft: tuple[str, ...] = SOFT,
-    soft_limit: int = SOFT_LIMIT,
+    vocabulary: dict[str, float] = VOCABULARY,
     id_col: str = "page_id",
     url_col: str = "url",
 ) -> DataFrame:
-    """`id, host, path, rule, verdict, strict_terms, soft_terms` for each row.
+    """`id, host, path, rule, verdict, strict_terms, soft_terms, weight` for each row.
 
     The verdict is `allow` or `block`: the fitting rule's, else the vocabulary's. Null and empty
     URLs, and those without `://`, have an empty host and path and no rule. Repeated rows are each
     judged, and null ids are kept. Other columns are not read.
     """
     rows = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).cast("string").alias("url"))
-    counted = rows.mapInArrow(
-        lambda batches: _count_terms(batches, strict, soft), "id long, url string, strict_terms int, soft_terms int"
+    weighed = rows.mapInArrow(
+        lambda batches: _weigh_terms(batches, vocabulary), "id long, url string, strict_terms int, soft_terms int, weight double"
     )
-    by_terms = F.when((F.col("strict_terms") > 0) | (F.col("soft_terms") >= soft_limit), "block").otherwise("allow")
+    by_terms = F.when(F.col("weight") >= 1, "block").otherwise("allow")
     return (
-        counted.withColumns({"host": host_of("url"), "path": path_of("url")})
+        weighed.withColumns({"host": host_of("url"), "path": path_of("url")})
         .withColumn("by_rule", matching_rule(F.col("host"), F.col("path"), rules))
         .select(
             "id", "host", "path", F.col("by_rule.rule").alias("rule"),
-            F.coalesce("by_rule.verdict", by_terms).alias("verdict"), "strict_terms", "soft_terms",
+            F.coalesce("by_rule.verdict", by_terms).alias("verdict"), "strict_terms", "soft_terms", "weight",
         )
     )
