@@ -85,3 +85,17 @@ def test_saved_model_round_trip_and_overwrite(spark, scratch):
     assert np.array_equal(np.array([r.weight for r in back]).reshape(6, 4), newer.topicsMatrix().toArray())
     with pytest.raises(Exception):
         load_term_topic(spark, f"{scratch}/no-such-model").count()
+
+
+def test_a_fit_has_no_more_partitions_than_it_needs(spark, monkeypatch):
+    docs = spark.range(100).selectExpr("string(id) AS path")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "600")
+        assert topics.place_documents(docs).rdd.getNumPartitions() == topics.FIT_PARTITIONS
+        monkeypatch.setattr(topics, "PARTITION_DOCUMENTS", 3)
+        assert topics.place_documents(docs).rdd.getNumPartitions() == 34
+        spark.conf.set("spark.sql.shuffle.partitions", "5")
+        assert topics.place_documents(docs).rdd.getNumPartitions() == 5
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
