@@ -105,3 +105,12 @@ def test_unknown_words_have_their_demand_and_use(spark):
     vocab = spark.createDataFrame([("aaaa",)], "token string")
     found = {tuple(r) for r in review.unknown_words(requests, vocab, _terms(spark)).collect()}
     assert found == {("zzzz", 2, 1, 1), ("Cccc", 1, 0, 0), ("cccc", 1, 3, 3), ("é", 1, 0, 0), ("", 1, 0, 0)}
+
+
+def test_short_posts_are_solved_in_the_size_of_their_terms(monkeypatch):
+    sizes, solve = [], np.linalg.solve
+    monkeypatch.setattr(np.linalg, "solve", lambda a, b: sizes.append(len(a)) or solve(a, b))
+    rng = np.random.default_rng(6)
+    for n in (5, 60):
+        shares.fit_shares(rng.uniform(0.5, 5, n), rng.gamma(0.1, 1, (n, 40)) + 1e-9)
+    assert set(sizes) == {5, 40}
