@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import pyarrow as pa
+
 from topicframe.operators import approx
 from topicframe.operators import features as feat
 
@@ -43,3 +45,24 @@ def test_approx_token_count(spark):
     assert r.n_posts == len(rows) and r.n_terms == len(all_terms)
     assert abs(r.n_distinct - len(set(all_terms))) <= 0.02 * len(set(all_terms))
     assert r.n_qualifying == sum(1 for c in df.values() if c >= 3)
+
+
+def test_a_task_holds_few_counts_and_keeps_its_error_bound():
+    rnd, m = random.Random(5), 10
+    lists = [[f"often{i}" for i in range(4)] * 5 + [f"once{b}x{i}" for i in range(rnd.randint(0, 60))] for b in range(50)]
+    batches = [pa.RecordBatch.from_arrays([pa.array([terms, None, []], pa.list_(pa.string()))], names=["terms"]) for terms in lists]
+    held = []
+
+    def watched():
+        for batch in batches:
+            held.append(sum(len(x) for x in run.gi_frame.f_locals["counts"]["token"].chunks))
+            yield batch
+
+    run = approx._local_summary(m)(watched())
+    rows = pa.Table.from_batches(list(run)).to_pylist()
+    true, error = Counter(t for terms in lists for t in terms), rows[-1]["err"]
+    assert max(held) <= approx.HELD_SUMMARIES * m < len(true)
+    assert 0 < error <= true.total() / (m + 1)
+    found = {r["token"]: r["cnt"] for r in rows[:-1]}
+    assert len(found) <= m and all(true[t] - error <= n <= true[t] for t, n in found.items())
+    assert all(t in found for t, n in true.items() if n > error)

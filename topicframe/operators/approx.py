@@ -4,7 +4,8 @@
 Misra-Gries summary (Agarwal et al., "Mergeable Summaries", PODS 2012):
 
 1. each task counts its own terms and keeps only its ``m`` largest counts,
-   each reduced by the (m+1)-th largest; the reduction is the task's error;
+   each reduced by the (m+1)-th largest, also whenever it holds too many;
+   the sum of its reductions is the task's error;
 2. the per-task summaries (at most ``m`` rows per task) are summed by term
    and reduced once more by the global (m+1)-th largest sum.
 
@@ -25,7 +26,8 @@ import sys
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +38,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DEFAULT_EPS = 0.001
 DISTINCT_RSD = 0.005
+#: A task reduces its counts when it holds this many times the counters of a summary.
+HELD_SUMMARIES = 8
 
 
 def summary_size(size: int, eps: float) -> int:
@@ -43,34 +47,38 @@ def summary_size(size: int, eps: float) -> int:
     return max(2 * size, math.ceil(1.0 / eps))
 
 
+def _reduced(counts: pa.Table, m: int) -> tuple[pa.Table, int]:
+    """The m largest counts, each less the next largest one, and that reduction. Counts of 0 are left out."""
+    if len(counts) <= m:
+        return counts, 0
+    cut = int(np.partition(counts["cnt"].to_numpy(), -m - 1)[-m - 1])
+    kept = counts.filter(pc.greater(counts["cnt"], cut))
+    return kept.set_column(1, "cnt", pc.subtract(kept["cnt"], cut)), cut
+
+
 def _local_summary(m: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = []
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, err = pa.table({"token": pa.array([], pa.string()), "cnt": pa.array([], pa.int64())}), 0
         for batch in batches:
-            arrs = [a for a in batch["terms"] if a is not None and len(a)]
-            if arrs:
-                parts.append(pd.Series(np.concatenate(arrs)).value_counts())
-        if not parts:
-            return
-        counts = pd.concat(parts).groupby(level=0).sum().sort_values(ascending=False)
-        cut = int(counts.iloc[m]) if len(counts) > m else 0
-        kept = counts.iloc[:m]
-        kept = kept[kept > cut] - cut
-        yield pd.DataFrame(
-            {
-                "token": kept.index.astype(object),
-                "cnt": kept.to_numpy(np.int64),
-                "err": np.zeros(len(kept), dtype=np.int64),
-            }
-        )
-        yield pd.DataFrame({"token": [None], "cnt": [0], "err": [cut]})
+            found = pc.value_counts(batch.column(0).flatten())
+            new = pa.table({"token": found.field("values"), "cnt": found.field("counts")})
+            counts = pa.concat_tables([counts, new]).group_by("token").aggregate([("cnt", "sum")]).select(["token", "cnt_sum"]).rename_columns(["token", "cnt"])
+            if len(counts) > HELD_SUMMARIES * m:
+                counts, cut = _reduced(counts, m)
+                err += cut
+        counts, cut = _reduced(counts, m)
+        last = pa.table({"token": pa.array([None], pa.string()), "cnt": pa.array([0], pa.int64())})
+        rows = pa.concat_tables([counts, last])
+        errors = np.zeros(len(rows), np.int64)
+        errors[-1] = err + cut
+        yield from rows.append_column("err", pa.array(errors)).to_batches()
 
     return run
 
 
 def frequent_term_candidates(doc_terms: DataFrame, m: int) -> tuple[DataFrame, F.Column]:
     """(candidates ``token, cnt``, total error as a scalar Column) of the merged summary."""
-    local = doc_terms.select("terms").mapInPandas(_local_summary(m), "token string, cnt long, err long")
+    local = doc_terms.select("terms").mapInArrow(_local_summary(m), "token string, cnt long, err long")
     err_local = local.where(F.col("token").isNull()).agg(F.coalesce(F.sum("err"), F.lit(0))).scalar()
     merged = local.where(F.col("token").isNotNull()).groupBy("token").agg(F.sum("cnt").alias("cnt"))
     cut_df = merged.orderBy(F.desc("cnt")).offset(m).limit(1).select("cnt")
