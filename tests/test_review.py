@@ -114,3 +114,12 @@ def test_short_posts_are_solved_in_the_size_of_their_terms(monkeypatch):
     for n in (5, 60):
         shares.fit_shares(rng.uniform(0.5, 5, n), rng.gamma(0.1, 1, (n, 40)) + 1e-9)
     assert set(sizes) == {5, 40}
+
+
+def test_shares_take_few_systems_of_equations(monkeypatch):
+    solved, solve = [], np.linalg.solve
+    monkeypatch.setattr(np.linalg, "solve", lambda a, b: solved.append(len(a)) or solve(a, b))
+    rng = np.random.default_rng(7)
+    for _ in range(20):
+        shares.fit_shares(rng.integers(1, 4, 60) * rng.uniform(1, 5, 60), rng.gamma(0.1, 1, (60, 100)) + 1e-6)
+    assert len(solved) <= 20 * 7
