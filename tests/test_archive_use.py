@@ -128,3 +128,24 @@ def test_suggestions_are_the_nearest_tokens(spark):
         distance, term_id = min((_distance(r.slug.lower().strip(), t), i) for i, t in enumerate(tokens))
         assert (r.suggestion, r.distance) == ((tokens[term_id], distance) if distance <= 2 else (None, None)), r
     assert {r.suggestion for r in suggest.suggest_words(spark.createDataFrame([("abcd",)], "slug string"), vocab.limit(0)).collect()} == {None}
+
+
+def test_a_large_model_is_sent_in_parts(spark, monkeypatch):
+    vocab, term_topic, whole = _model(spark)
+    words = spark.createDataFrame([("bbbb",), ("dddd",), ("none",)], "slug string")
+    monkeypatch.setattr(shares, "SENT_BYTES", 8)
+    parts = shares.topic_words(vocab.union(spark.createDataFrame([(9, "aaaa", 7.0)], vocab.schema)), term_topic)
+    assert isinstance(parts, shares.StoredTopicWords) and parts.rows.count() == len(TOKENS)
+
+    def results(model):
+        posts = _posts(spark)
+        yield sorted((r.path, r.terms, r.topic, r.score, *r.shares) for r in shares.infer_topics(posts, model).collect())
+        yield sorted((r.group_name, str(r.month), r.topic, r.posts, r.share, r.change or 0.0) for r in shares.topic_trends(posts, model).collect())
+        yield sorted((r.slug, r.rank, r.score) for r in shares.posts_for_words(posts, model, words).collect())
+        yield sorted((r.term_id, r.topic, r.weight) for r in shares.updated_weights(posts, model, vocab, term_topic).collect())
+
+    for mine, other in zip(results(parts), results(whole), strict=True):
+        assert len(mine) == len(other) > 0
+        for a, b in zip(mine, other):
+            assert all(x == y or math.isclose(x, y, rel_tol=1e-5, abs_tol=1e-6) for x, y in zip(a, b, strict=True)), (a, b)
+    assert shares.infer_topics(_posts(spark).limit(0), parts).count() == 0
